@@ -62,3 +62,24 @@ CLEAN_COUNT = f"SELECT count(*) AS total_rec FROM ({CLEAN_TRIPS})"
 CLEAN_PARTITION_COUNTS = f"SELECT mnth, vendorid, count(*) AS n FROM ({CLEAN_TRIPS}) GROUP BY mnth, vendorid"
 
 CLEAN_SLICE_DEC_VENDOR2 = f"SELECT * FROM ({CLEAN_TRIPS}) WHERE mnth = 12 AND vendorid = 2"
+
+RESEND_CLEAN = clean_of("trip_resend")
+
+RELOAD_RESENT_TRIPS = f"""
+WITH base AS ({CLEAN_TRIPS}), resend AS ({RESEND_CLEAN}),
+filled AS (SELECT DISTINCT mnth, vendorid FROM resend)
+SELECT b.* FROM base b WHERE NOT EXISTS (
+  SELECT 1 FROM filled f WHERE f.mnth = b.mnth AND f.vendorid IS NOT DISTINCT FROM b.vendorid)
+UNION ALL SELECT * FROM resend
+"""
+
+RELOAD_IMPACT = f"""
+WITH b AS (SELECT mnth, vendorid, count(*) AS n FROM ({CLEAN_TRIPS}) GROUP BY ALL),
+a AS (SELECT mnth, vendorid, count(*) AS n FROM ({RELOAD_RESENT_TRIPS}) GROUP BY ALL),
+r AS (SELECT DISTINCT mnth, vendorid FROM ({RESEND_CLEAN})),
+k AS (SELECT mnth, vendorid FROM b UNION SELECT mnth, vendorid FROM a)
+SELECT k.mnth, k.vendorid, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       EXISTS (SELECT 1 FROM r WHERE r.mnth = k.mnth AND r.vendorid IS NOT DISTINCT FROM k.vendorid) AS replaced
+FROM k LEFT JOIN b ON b.mnth = k.mnth AND b.vendorid IS NOT DISTINCT FROM k.vendorid
+LEFT JOIN a ON a.mnth = k.mnth AND a.vendorid IS NOT DISTINCT FROM k.vendorid
+"""

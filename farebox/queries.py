@@ -16,8 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import analysis, audit, cleaning
+from farebox.plans import analysis, audit, cleaning, files, ingest, loading
 from farebox.sources import read_table
+from farebox.sources.warehouse import Warehouse
+from farebox.sources.workspace import study_root
 
 
 def raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,3 +259,76 @@ def tip_mean_vs_median(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def speed_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.speed_uplift(clean_trips(spark, source_dir))
+
+
+# ------------------------------------------------------- loads and reloads
+
+RELOAD_TABLE = "clean_trips_reloaded"
+
+
+def study_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The study's tables for this input folder, under the session's warehouse."""
+    return Warehouse(spark, study_root(spark, source_dir))
+
+
+def clean_and_load_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = study_warehouse(spark, source_dir)
+    return loading.load_clean_table(wh, raw_trips(spark, source_dir))
+
+
+def clean_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return loading.partition_counts(clean_trips(spark, source_dir))
+
+
+def clean_slice_read(spark: SparkSession, source_dir: str, mnth: int = 12, vendorid: int | None = 2) -> DataFrame:
+    wh = study_warehouse(spark, source_dir)
+    loading.load_clean_table(wh, raw_trips(spark, source_dir))
+    return loading.read_slice(wh, mnth, vendorid)
+
+
+def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = study_warehouse(spark, source_dir)
+    return loading.quarantine_rejects(wh, raw_trips(spark, source_dir))
+
+
+def reload_resent_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = study_warehouse(spark, source_dir)
+    loading.load_clean_table(wh, raw_trips(spark, source_dir), RELOAD_TABLE)
+    return loading.reload_slices(wh, read_table(spark, source_dir, "trip_resend"), RELOAD_TABLE)
+
+
+def reload_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    before = clean_trips(spark, source_dir)
+    after = reload_resent_trips(spark, source_dir)
+    resend = cleaning.clean_trips(read_table(spark, source_dir, "trip_resend"))
+    return loading.reload_impact(before, after, resend)
+
+
+# ---------------------------------------------------------- delivered files
+
+
+def trip_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered trip files, one row per line."""
+    return read_table(spark, source_dir, "trip_lines")
+
+
+def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = study_warehouse(spark, source_dir)
+    return ingest.ingest_files(wh, trip_lines(spark, source_dir)).table
+
+
+def malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = study_warehouse(spark, source_dir)
+    return ingest.quarantine_malformed(wh, trip_lines(spark, source_dir))
+
+
+def file_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return files.header_check(trip_lines(spark, source_dir))
+
+
+def file_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return files.load_summary(trip_lines(spark, source_dir))
+
+
+def redelivered_file_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return files.redelivery_changes(trip_lines(spark, source_dir))

@@ -8,6 +8,7 @@ from farebox import queries
 from farebox.plans import analysis_sql as A
 from farebox.plans import audit_sql as Q
 from farebox.plans import cleaning_sql as C
+from farebox.plans import files_sql as FS
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -63,6 +64,17 @@ CASES = {
     "zone_pair_trips": (queries.zone_pair_trips, A.ZONE_PAIR_TRIPS),
     "tip_linear_fit": (queries.tip_linear_fit, A.TIP_LINEAR_FIT),
     "speed_uplift": (queries.speed_uplift, A.SPEED_UPLIFT),
+    "clean_and_load_trips": (queries.clean_and_load_trips, C.CLEAN_TRIPS),
+    "clean_partition_counts": (queries.clean_partition_counts, C.CLEAN_PARTITION_COUNTS),
+    "clean_slice_read": (queries.clean_slice_read, C.CLEAN_SLICE_DEC_VENDOR2),
+    "rejected_trips": (queries.rejected_trips, C.REJECTED_TRIPS),
+    "reload_resent_trips": (queries.reload_resent_trips, C.RELOAD_RESENT_TRIPS),
+    "reload_impact": (queries.reload_impact, C.RELOAD_IMPACT),
+    "ingest_trip_files": (queries.ingest_trip_files, FS.INGEST_TRIP_FILES),
+    "malformed_lines": (queries.malformed_lines, FS.MALFORMED_LINES),
+    "file_header_check": (queries.file_header_check, FS.FILE_HEADER_CHECK),
+    "file_load_summary": (queries.file_load_summary, FS.FILE_LOAD_SUMMARY),
+    "redelivered_file_changes": (queries.redelivered_file_changes, FS.REDELIVERED_FILE_CHANGES),
 }
 
 SCALES = ("sf0.001", "odd", "sf0.01")
