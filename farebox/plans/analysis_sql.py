@@ -102,3 +102,8 @@ SELECT comparison, grp, mean_speed,
                              THEN mean_speed END) OVER (PARTITION BY comparison) AS delta
 FROM g
 """
+
+STREAM_HOURLY_PICKUPS = _W + (
+    "SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trips, sum(fare_amount) AS fare_sum "
+    "FROM clean GROUP BY 1"
+)

@@ -112,3 +112,13 @@ SELECT pairs.file_name, previous_at, latest_at,
        count(*) FILTER (WHERE in_p AND NOT in_l) AS lines_removed
 FROM pairs JOIN cmp USING (file_name) GROUP BY pairs.file_name, previous_at, latest_at
 """
+
+STREAM_LATE_DELIVERIES = f"""
+WITH p AS (SELECT delivered_at, {_value(0, 'INTEGER')} AS vendorid, {_value(1, 'TIMESTAMP')} AS pickup
+           FROM ({DATA_LINES})),
+q AS (SELECT *, delivered_at > date_trunc('month', pickup) + INTERVAL 1 MONTH + INTERVAL 7 DAY AS late FROM p
+      WHERE pickup >= TIMESTAMP '2017-11-01 00:00:00' AND pickup < TIMESTAMP '2018-01-01 00:00:00')
+SELECT month(pickup)::INT AS mnth, vendorid, count(*) FILTER (WHERE NOT late) AS on_time_rows,
+       count(*) FILTER (WHERE late) AS late_rows
+FROM q GROUP BY 1, 2
+"""

@@ -16,10 +16,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import analysis, audit, cleaning, files, ingest, loading
+from farebox.plans import analysis, audit, cleaning, files, ingest, loading, study
 from farebox.sources import read_table
 from farebox.sources.warehouse import Warehouse
-from farebox.sources.workspace import study_root
+from farebox.sources.workspace import join_path, stream_checkpoint, study_root
+from farebox.schema import CLEAN_SCHEMA
+from farebox.streaming import aggregates, clean_load, deliveries
+from farebox.streaming.sources import stream_table
 
 
 def raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,3 +335,49 @@ def file_load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def redelivered_file_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.redelivery_changes(trip_lines(spark, source_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, source_dir: str, job: str) -> tuple[str, str]:
+    return join_path(study_root(spark, source_dir), "streams", job), stream_checkpoint(spark, source_dir, job)
+
+
+def stream_clean_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, source_dir, "clean_trips")
+    q = clean_load.start_clean_load(stream_table(spark, source_dir, "trips"), out, ck)
+    q.awaitTermination()
+    return spark.read.schema(CLEAN_SCHEMA).orc(out)
+
+
+def stream_audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, source_dir, "audit_counts")
+    aggregates.start_audit_counts(stream_table(spark, source_dir, "trips"), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, source_dir, "hourly_pickups")
+    aggregates.start_hourly_pickups(stream_table(spark, source_dir, "trips"), out, ck).awaitTermination()
+    return spark.read.parquet(out).orderBy("hour_start")
+
+
+def stream_ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, source_dir, "raw_from_files")
+    table = deliveries.raw_trip_table(out)
+    table.start(stream_table(spark, source_dir, "trip_lines"), ck).awaitTermination()
+    return deliveries.ingested_trips(spark, table)
+
+
+def stream_late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, source_dir, "late_deliveries")
+    table = deliveries.lateness_table(out)
+    table.start(stream_table(spark, source_dir, "trip_lines"), ck).awaitTermination()
+    return deliveries.lateness_totals(spark, table)
+
+
+def trip_study_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest, audit, cleaning load and the fourteen analyses, in order; one row per step."""
+    wh = study_warehouse(spark, source_dir)
+    return study.run_study(spark, wh, raw_trips(spark, source_dir), trip_lines(spark, source_dir))

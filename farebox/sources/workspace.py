@@ -27,9 +27,14 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set under the warehouse only when the cluster names none."""
+    """The cluster's checkpoint folder; set under the warehouse only when the cluster names none.
+
+    The configured ``spark.checkpoint.dir`` comes first because it is stable
+    across applications (streaming checkpoints must outlive a restart), while
+    the context's own folder gets a fresh sub-folder per application.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         current = join_path(warehouse_dir(spark), "_checkpoints")
         sc.setCheckpointDir(current)

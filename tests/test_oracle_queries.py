@@ -75,6 +75,11 @@ CASES = {
     "file_header_check": (queries.file_header_check, FS.FILE_HEADER_CHECK),
     "file_load_summary": (queries.file_load_summary, FS.FILE_LOAD_SUMMARY),
     "redelivered_file_changes": (queries.redelivered_file_changes, FS.REDELIVERED_FILE_CHANGES),
+    "stream_ingest_trip_files": (queries.stream_ingest_trip_files, FS.INGEST_TRIP_FILES),
+    "stream_hourly_pickups": (queries.stream_hourly_pickups, A.STREAM_HOURLY_PICKUPS),
+    "stream_audit_counts": (queries.stream_audit_counts, Q.AUDIT_RAW_TRIPS),
+    "stream_clean_load": (queries.stream_clean_load, C.CLEAN_TRIPS),
+    "stream_late_deliveries": (queries.stream_late_deliveries, FS.STREAM_LATE_DELIVERIES),
 }
 
 SCALES = ("sf0.001", "odd", "sf0.01")
