@@ -36,20 +36,28 @@ def rejected_trips(raw: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
 def rejection_summary(raw: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
     """Per load rule, in order: rows failing it and rows for which it is the first failure.
 
-    One scan and one global aggregate; the thirteen counts are then unfolded into rows.
+    One scan: a projection evaluates each rule once per row into a 0/1 flag
+    and the position of the first failure, then one global aggregate sums
+    them (partial sums per task, a single tiny final merge). The thirteen
+    counts are then unfolded into rows.
     """
     rules = load_rules(params)
-    first = first_failed_rule(params)
+    flags = [flag(~is_true(rule)).alias(f"__f{i}") for i, rule in enumerate(rules.values())]
+    first = None
+    for i in range(len(rules)):
+        hit = F.col(f"__f{i}") == 1
+        first = F.when(hit, F.lit(i)) if first is None else first.when(hit, F.lit(i))
+    per_row = raw.select(*flags).select("*", first.alias("__first"))
     aggs = []
-    for i, (name, rule) in enumerate(rules.items()):
-        aggs.append(F.count_if(~is_true(rule)).alias(f"__f{i}"))
-        aggs.append(F.count_if(first == F.lit(name)).alias(f"__p{i}"))
-    wide = raw.agg(*aggs)
+    for i in range(len(rules)):
+        aggs.append(F.sum(f"__f{i}").alias(f"__f{i}"))
+        aggs.append(F.count_if(F.col("__first") == i).alias(f"__p{i}"))
+    wide = per_row.agg(*aggs)
     pairs = [
         F.struct(
             F.lit(i).alias("pos"),
             F.lit(name).alias("rule"),
-            F.col(f"__f{i}").alias("n_failed"),
+            F.coalesce(F.col(f"__f{i}"), F.lit(0)).cast("bigint").alias("n_failed"),
             F.col(f"__p{i}").alias("n_first_failed"),
         )
         for i, name in enumerate(rules)

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import any_true
 from farebox.operators import join_small
 from farebox.schema import TRIP_COLUMNS, TRIP_TYPES
 
@@ -98,13 +97,31 @@ def parsed_columns() -> list[Column]:
     return out
 
 
+_KIND = {"integer": "int", "double": "double", "timestamp_ntz": "ts", "string": "str"}
+
+
+def _unparsable(x: Column, kind: Column) -> Column:
+    """TRUE when a present field does not parse as its column's kind (a string always parses)."""
+    present = x.isNotNull() & ~x.isin(*NULL_TOKENS)
+    fails = (
+        F.when(kind == "int", ~x.rlike(INT_PATTERN) | x.try_cast("int").isNull())
+        .when(kind == "double", ~x.rlike(DOUBLE_PATTERN) | x.try_cast("double").isNull())
+        .when(kind == "ts", ~x.rlike(TIMESTAMP_PATTERN) | x.try_cast("timestamp_ntz").isNull())
+        .otherwise(F.lit(False))
+    )
+    return present & fails
+
+
 def bad_value() -> Column:
-    """TRUE when some present field (not empty, not ``\\N``) does not parse as its column's type."""
-    bad = []
-    for i, c in enumerate(TRIP_COLUMNS):
-        raw = _field(i)
-        bad.append(~_is_null_token(raw) & _parse(raw, TRIP_TYPES[c]).isNull())
-    return F.coalesce(any_true(bad), F.lit(False))
+    """TRUE when some present field (not empty, not ``\\N``) does not parse as its column's type.
+
+    Written as one higher-order function over the field array, so the array is
+    referenced once even when a filter on this test is pushed below the
+    projection that splits the line.
+    """
+    kinds = F.array(*[F.lit(_KIND[TRIP_TYPES[c].typeName()]) for c in TRIP_COLUMNS])
+    zipped = F.arrays_zip(F.col("fields").alias("x"), kinds.alias("k"))
+    return F.coalesce(F.exists(zipped, lambda z: _unparsable(z["x"], z["k"])), F.lit(False))
 
 
 def malformed_reason() -> Column:
