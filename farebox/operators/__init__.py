@@ -18,6 +18,7 @@ from farebox.operators.shares import group_shares
 from farebox.operators.stats import (
     approx_quantiles,
     correlation,
+    discrete_quantiles,
     grouped_means,
     linear_fit_2,
     mean_vs_quartiles,
@@ -28,6 +29,7 @@ __all__ = [
     "approx_quantiles",
     "check_counts",
     "correlation",
+    "discrete_quantiles",
     "count_by",
     "count_rows",
     "duplicate_groups",

@@ -69,26 +69,77 @@ def correlation(df: DataFrame, x: str, y: str, *, name: str = "correlation", sca
     return df.agg((round_half_up(r, scale) if scale is not None else r).alias(name))
 
 
-def mean_vs_quartiles(df: DataFrame, value: str, *, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Mean, quartiles, mean less median and population skewness of a column, in one pass.
+def value_counts_by(df: DataFrame, value: str, by: str | Sequence[str] | None = None) -> DataFrame:
+    """Rows per (key, non-NULL value): the input reduced to its distinct values with their weights.
 
-    Skewness is the mean cubed deviation over the population variance to the
-    power 1.5, NULL when the variance is zero.
+    The partial aggregate collapses each task's rows to its distinct values
+    before the shuffle, which is spread over reducers by key *and* value.
     """
+    keys = _keys(by)
     v = F.col(value)
-    agg = df.agg(
-        F.avg(v).alias("mean"),
-        F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("__q"),
-        F.var_pop(v).alias("__var"),
-        F.skewness(v).alias("__skew"),
+    return df.where(v.isNotNull()).groupBy(*keys, v.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+
+
+def discrete_quantiles(
+    df: DataFrame,
+    value: str,
+    probabilities: Mapping[str, float],
+    by: str | Sequence[str] | None = None,
+) -> DataFrame:
+    """Exact quantiles without interpolation: for each q, the smallest value whose cumulative share is >= q.
+
+    Works on distinct-value counts, so the per-key step handles one row per
+    distinct value rather than one per input row. For amounts in cents the
+    number of distinct values is bounded by their range whatever the row
+    count, which makes this both exact and cheaper to merge than a quantile
+    sketch per scan task. Keys with no values give no row; without keys an
+    empty input gives one row of NULLs.
+    """
+    keys = _keys(by)
+    counts = value_counts_by(df, value, keys)
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.select(
+        *keys, "__v", F.sum("__n").over(running).alias("__cum"), F.sum("__n").over(group).alias("__tot")
+    )
+    aggs = [
+        F.min(F.when(F.col("__cum") >= F.lit(q) * F.col("__tot"), F.col("__v"))).alias(name)
+        for name, q in probabilities.items()
+    ]
+    return cum.groupBy(*keys).agg(*aggs) if keys else cum.agg(*aggs)
+
+
+def mean_vs_quartiles(df: DataFrame, value: str) -> DataFrame:
+    """Mean, exact quartiles, mean less median and population skewness of a column, from one scan.
+
+    Everything is computed from the distinct-value counts: the mean as the
+    weighted mean, central moments in a second pass over the distinct values,
+    and the quartiles as in ``discrete_quantiles``. Skewness is the mean cubed
+    deviation over the population variance to the power 1.5, NULL when the
+    variance is zero; all columns are NULL for an empty input.
+    """
+    counts = value_counts_by(df, value)
+    whole = Window.partitionBy()
+    running = whole.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.col("__n")
+    tot = F.sum(n).over(whole)
+    mean = F.sum(n * F.col("__v")).over(whole) / tot
+    rows = counts.select("__v", "__n", tot.alias("__tot"), mean.alias("__mean"), F.sum(n).over(running).alias("__cum"))
+    dev = F.col("__v") - F.col("__mean")
+    quart = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    agg = rows.agg(
+        F.first("__mean").alias("mean"),
+        *[F.min(F.when(F.col("__cum") >= F.lit(q) * F.col("__tot"), F.col("__v"))).alias(k) for k, q in quart.items()],
+        (F.sum(n * dev * dev) / F.first("__tot")).alias("__m2"),
+        (F.sum(n * dev * dev * dev) / F.first("__tot")).alias("__m3"),
     )
     return agg.select(
         "mean",
-        F.col("__q")[0].alias("p25"),
-        F.col("__q")[1].alias("p50"),
-        F.col("__q")[2].alias("p75"),
-        (F.col("mean") - F.col("__q")[1]).alias("mean_minus_median"),
-        F.when((F.col("__var") > 0) & ~F.isnan("__skew"), F.col("__skew")).alias("skew"),
+        "p25",
+        "p50",
+        "p75",
+        (F.col("mean") - F.col("p50")).alias("mean_minus_median"),
+        F.when(F.col("__m2") > 0, F.col("__m3") / F.pow(F.col("__m2"), 1.5)).alias("skew"),
     )
 
 

@@ -16,12 +16,12 @@ from farebox.operators import (
     approx_quantiles,
     correlation,
     count_rows,
+    discrete_quantiles,
     group_shares,
     grouped_means,
     linear_fit_2,
     mean_vs_quartiles,
 )
-from farebox.operators.stats import DEFAULT_ACCURACY
 from farebox.plans.checks import DEFAULT, PICKUP, StudyParams, holiday
 
 
@@ -70,9 +70,16 @@ def avg_tip(clean: DataFrame) -> DataFrame:
     return grouped_means(clean, None, {"avg_tip_amount": F.col("tip_amount")}, scale=2)
 
 
-def tip_quartiles(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """25th, 50th and 75th percentile of the tip, each an occurring tip value."""
-    return approx_quantiles(clean, "tip_amount", {"p25": 0.25, "p50": 0.5, "p75": 0.75}, accuracy=accuracy)
+def tip_quartiles(clean: DataFrame, accuracy: int | None = None) -> DataFrame:
+    """25th, 50th and 75th percentile of the tip, each an occurring tip value.
+
+    Exact by default (from distinct-value counts); pass ``accuracy`` to use the
+    ``percentile_approx`` sketch instead.
+    """
+    qs = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    if accuracy is not None:
+        return approx_quantiles(clean, "tip_amount", qs, accuracy=accuracy)
+    return discrete_quantiles(clean, "tip_amount", qs)
 
 
 def extra_charge_share(clean: DataFrame) -> DataFrame:
@@ -171,10 +178,12 @@ def vendor_monthly_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def fare_quantiles_by_month(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Approximate fare percentiles per month, each an occurring fare."""
+def fare_quantiles_by_month(clean: DataFrame, accuracy: int | None = None) -> DataFrame:
+    """Fare percentiles per month, each an occurring fare (exact unless ``accuracy`` asks for the sketch)."""
     qs = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
-    return approx_quantiles(clean, "fare_amount", qs, "mnth", accuracy=accuracy).orderBy("mnth")
+    if accuracy is not None:
+        return approx_quantiles(clean, "fare_amount", qs, "mnth", accuracy=accuracy).orderBy("mnth")
+    return discrete_quantiles(clean, "fare_amount", qs, "mnth").orderBy("mnth")
 
 
 def trips_by_pickup_zone(clean: DataFrame) -> DataFrame:
@@ -219,9 +228,9 @@ def tip_linear_fit(clean: DataFrame, params: StudyParams = DEFAULT) -> DataFrame
     return linear_fit_2(card, "tip_amount", "fare_amount", "passenger_count", names=("intercept", "coef_fare", "coef_passengers"))
 
 
-def tip_mean_vs_median(clean: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def tip_mean_vs_median(clean: DataFrame) -> DataFrame:
     """Mean tip against its quartiles, and the skewness of the tip distribution."""
-    return mean_vs_quartiles(clean, "tip_amount", accuracy=accuracy)
+    return mean_vs_quartiles(clean, "tip_amount")
 
 
 def speed_uplift(clean: DataFrame, params: StudyParams = DEFAULT, baseline_month: int = 11) -> DataFrame:

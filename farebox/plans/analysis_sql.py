@@ -107,3 +107,32 @@ STREAM_HOURLY_PICKUPS = _W + (
     "SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trips, sum(fare_amount) AS fare_sum "
     "FROM clean GROUP BY 1"
 )
+
+# Quantiles without interpolation: the smallest value whose cumulative share reaches q.
+_TIP_CUM = (
+    "SELECT tip_amount AS v, count(*) OVER (ORDER BY tip_amount RANGE UNBOUNDED PRECEDING) AS cum, "
+    "count(*) OVER () AS tot FROM clean WHERE tip_amount IS NOT NULL"
+)
+TIP_QUARTILES = _W + (
+    "SELECT min(v) FILTER (WHERE cum >= 0.25::DOUBLE * tot) AS p25, min(v) FILTER (WHERE cum >= 0.5::DOUBLE * tot) AS p50, "
+    f"min(v) FILTER (WHERE cum >= 0.75::DOUBLE * tot) AS p75 FROM ({_TIP_CUM})"
+)
+FARE_QUANTILES_BY_MONTH = _W + """
+, c AS (SELECT mnth, fare_amount AS v,
+               count(*) OVER (PARTITION BY mnth ORDER BY fare_amount RANGE UNBOUNDED PRECEDING) AS cum,
+               count(*) OVER (PARTITION BY mnth) AS tot
+        FROM clean WHERE fare_amount IS NOT NULL)
+SELECT mnth, min(v) FILTER (WHERE cum >= 0.25::DOUBLE * tot) AS p25, min(v) FILTER (WHERE cum >= 0.5::DOUBLE * tot) AS p50,
+       min(v) FILTER (WHERE cum >= 0.75::DOUBLE * tot) AS p75, min(v) FILTER (WHERE cum >= 0.9::DOUBLE * tot) AS p90,
+       min(v) FILTER (WHERE cum >= 0.99::DOUBLE * tot) AS p99
+FROM c GROUP BY mnth
+"""
+TIP_MEAN_VS_MEDIAN = _W + f"""
+, m AS (SELECT avg(tip_amount) AS mean FROM clean),
+mo AS (SELECT avg(power(tip_amount - m.mean, 2)) AS m2, avg(power(tip_amount - m.mean, 3)) AS m3
+       FROM clean, m WHERE tip_amount IS NOT NULL),
+q AS ({TIP_QUARTILES.replace(_W, "")})
+SELECT m.mean, q.p25, q.p50, q.p75, m.mean - q.p50 AS mean_minus_median,
+       CASE WHEN mo.m2 > 0 THEN mo.m3 / power(mo.m2, 1.5) END AS skew
+FROM m, mo, q
+"""

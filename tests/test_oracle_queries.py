@@ -64,6 +64,9 @@ CASES = {
     "zone_pair_trips": (queries.zone_pair_trips, A.ZONE_PAIR_TRIPS),
     "tip_linear_fit": (queries.tip_linear_fit, A.TIP_LINEAR_FIT),
     "speed_uplift": (queries.speed_uplift, A.SPEED_UPLIFT),
+    "tip_quartiles": (queries.tip_quartiles, A.TIP_QUARTILES),
+    "fare_quantiles_by_month": (queries.fare_quantiles_by_month, A.FARE_QUANTILES_BY_MONTH),
+    "tip_mean_vs_median": (queries.tip_mean_vs_median, A.TIP_MEAN_VS_MEDIAN),
     "clean_and_load_trips": (queries.clean_and_load_trips, C.CLEAN_TRIPS),
     "clean_partition_counts": (queries.clean_partition_counts, C.CLEAN_PARTITION_COUNTS),
     "clean_slice_read": (queries.clean_slice_read, C.CLEAN_SLICE_DEC_VENDOR2),
