@@ -254,3 +254,36 @@ def speed_uplift(clean: DataFrame, params: StudyParams = DEFAULT, baseline_month
     return labelled.select(
         "comparison", "grp", "mean_speed", (F.col("mean_speed") - base).alias("delta")
     ).orderBy("comparison", "grp")
+
+
+def fare_per_mile_by_rate_code(clean: DataFrame) -> DataFrame:
+    """Per rate code, over clean trips with a positive distance: trips, mean fare per mile and overall fare per mile.
+
+    The mean of per-trip ratios weights every trip equally; total fare over
+    total miles weights long trips more. Flat-fare codes show a much lower
+    overall rate than metered ones.
+    """
+    moved = clean.where(F.col("trip_distance") > 0)
+    return (
+        moved.groupBy("ratecodeid")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg(F.col("fare_amount") / F.col("trip_distance")).alias("mean_fare_per_mile"),
+            F.try_divide(F.sum("fare_amount"), F.sum("trip_distance")).alias("overall_fare_per_mile"),
+        )
+        .orderBy("ratecodeid")
+    )
+
+
+def tip_rate_by_hour(clean: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Mean tip as a percentage of the fare for card trips with a positive fare, by day kind and pickup hour."""
+    card = clean.where((F.col("payment_type") == params.card_payment) & (F.col("fare_amount") > 0))
+    kind = F.when(F.dayofweek(PICKUP).isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
+    return (
+        card.groupBy(kind.alias("day_kind"), F.hour(PICKUP).alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg(F.lit(100.0) * F.col("tip_amount") / F.col("fare_amount")).alias("avg_tip_pct"),
+        )
+        .orderBy("day_kind", "hour")
+    )

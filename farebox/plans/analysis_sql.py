@@ -136,3 +136,13 @@ SELECT m.mean, q.p25, q.p50, q.p75, m.mean - q.p50 AS mean_minus_median,
        CASE WHEN mo.m2 > 0 THEN mo.m3 / power(mo.m2, 1.5) END AS skew
 FROM m, mo, q
 """
+
+FARE_PER_MILE_BY_RATE_CODE = _W + (
+    "SELECT ratecodeid, count(*) AS trips, avg(fare_amount / trip_distance) AS mean_fare_per_mile, "
+    "sum(fare_amount) / sum(trip_distance) AS overall_fare_per_mile FROM clean WHERE trip_distance > 0 GROUP BY ratecodeid"
+)
+TIP_RATE_BY_HOUR = _W + (
+    "SELECT CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_kind, "
+    "hour(tpep_pickup_datetime)::INT AS hour, count(*) AS trips, avg(100.0 * tip_amount / fare_amount) AS avg_tip_pct "
+    "FROM clean WHERE payment_type = 1 AND fare_amount > 0 GROUP BY 1, 2"
+)

@@ -15,13 +15,13 @@ REJECTED_TABLE = "rejected_trips"
 
 
 def load_clean_table(
-    wh: Warehouse, raw: DataFrame, table: str = CLEAN_TABLE, params: StudyParams = DEFAULT
+    wh: Warehouse, raw: DataFrame, table: str = CLEAN_TABLE, params: StudyParams = DEFAULT, *, rebalance: bool = False
 ) -> DataFrame:
     """Clean ``raw`` and write it partitioned by month then vendor, replacing only the partitions it fills.
 
     Re-running the load with the same input leaves the same rows. Returns the registered table.
     """
-    wh.overwrite_partitions(clean_trips(raw, params), table, PARTITION_COLUMNS)
+    wh.overwrite_partitions(clean_trips(raw, params), table, PARTITION_COLUMNS, rebalance=rebalance)
     return wh.table(table)
 
 

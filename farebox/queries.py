@@ -381,3 +381,11 @@ def trip_study_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest, audit, cleaning load and the fourteen analyses, in order; one row per step."""
     wh = study_warehouse(spark, source_dir)
     return study.run_study(spark, wh, raw_trips(spark, source_dir), trip_lines(spark, source_dir))
+
+
+def fare_per_mile_by_rate_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.fare_per_mile_by_rate_code(clean_trips(spark, source_dir))
+
+
+def tip_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.tip_rate_by_hour(clean_trips(spark, source_dir))

@@ -109,8 +109,20 @@ class Warehouse:
         fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs.makeQualified(jvm_path).toString()
 
-    def overwrite_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str]) -> str:
-        """Write ``df`` by path, replacing only the partitions it holds, then register the table."""
+    def overwrite_partitions(
+        self, df: DataFrame, table: str, partition_cols: Sequence[str], *, rebalance: bool = False
+    ) -> str:
+        """Write ``df`` by path, replacing only the partitions it holds, then register the table.
+
+        By default the write is map-side: every scan task writes at most one
+        file per partition value and nothing is shuffled (raise
+        ``spark.sql.files.maxPartitionBytes`` for fewer, larger files). With
+        ``rebalance`` the rows are first shuffled by the partition columns and
+        adaptive execution splits large partitions into advisory-size files,
+        trading one shuffle for evenly sized output.
+        """
+        if rebalance:
+            df = df.hint("rebalance", *partition_cols)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
