@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.operators import join_small
+from farebox.operators.joins import DEFAULT_BROADCAST_ROWS
 from farebox.plans.checks import DEFAULT, PICKUP, StudyParams
 from farebox.plans.files import data_lines, latest_deliveries, parsed_columns
 from farebox.schema import TRIP_COLUMNS
@@ -64,26 +64,31 @@ class DeliveryTable:
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         spark = batch.sparkSession
-        newest = latest_deliveries(batch).select("file_name", "delivered_at")
-        names = [r["file_name"] for r in newest.select("file_name").collect()]
-        held = self.held(spark, names)
-        keep = (
-            newest.join(held, "file_name", "left")
-            .where(F.col("held_at").isNull() | (F.col("delivered_at") >= F.col("held_at")))
-            .select("file_name", "delivered_at")
-        )
-        lines = join_small(batch, keep, ["file_name", "delivered_at"], "left_semi")
-        data = self.derive(data_lines(lines)).withColumn("record", F.lit(1))
-        records = keep.withColumn("record", F.lit(0))
-        out = data.unionByName(records, allowMissingColumns=True).withColumn(SOURCE, F.col("file_name"))
-        (
-            out.drop("file_name")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SOURCE)
-            .format(self.fmt)
-            .save(self.path)
-        )
+        batch = batch.persist()
+        try:
+            # One row per delivery in the batch: bounded by the trigger size, not by the data.
+            newest = {r["file_name"]: r["delivered_at"] for r in latest_deliveries(batch).collect()}
+            held = {r["file_name"]: r["held_at"] for r in self.held(spark, list(newest)).collect()}
+            keep = [(f, at) for f, at in newest.items() if f not in held or at >= held[f]]
+            if not keep:
+                return
+            keep_df = spark.createDataFrame(keep, "file_name string, delivered_at timestamp_ntz")
+            if len(keep) <= DEFAULT_BROADCAST_ROWS:
+                keep_df = F.broadcast(keep_df)
+            lines = batch.join(keep_df, ["file_name", "delivered_at"], "left_semi")
+            data = self.derive(data_lines(lines)).withColumn("record", F.lit(1))
+            records = keep_df.withColumn("record", F.lit(0))
+            out = data.unionByName(records, allowMissingColumns=True).withColumn(SOURCE, F.col("file_name"))
+            (
+                out.drop("file_name")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(SOURCE)
+                .format(self.fmt)
+                .save(self.path)
+            )
+        finally:
+            batch.unpersist()
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The stored data rows (delivery records left out)."""
