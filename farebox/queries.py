@@ -341,7 +341,8 @@ def redelivered_file_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, source_dir: str, job: str) -> tuple[str, str]:
-    return join_path(study_root(spark, source_dir), "streams", job), stream_checkpoint(spark, source_dir, job)
+    out = join_path(study_root(spark, source_dir), "streams", job)
+    return out, stream_checkpoint(spark, source_dir, job, out)
 
 
 def stream_clean_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,6 +53,12 @@ def study_root(spark: SparkSession, source_dir: str) -> str:
     return join_path(warehouse_dir(spark), "farebox_study", input_tag(source_dir))
 
 
-def stream_checkpoint(spark: SparkSession, source_dir: str, job: str) -> str:
-    """Checkpoint folder of streaming job ``job`` over ``source_dir``."""
-    return join_path(checkpoint_dir(spark), "farebox_streams", input_tag(source_dir), job)
+def stream_checkpoint(spark: SparkSession, source_dir: str, job: str, output: str) -> str:
+    """Checkpoint folder of streaming job ``job`` over ``source_dir`` writing to ``output``.
+
+    The folder is keyed by the output location too, so a checkpoint is only
+    ever resumed against the sink it was made for: a new output location starts
+    from the beginning instead of skipping input already counted elsewhere.
+    """
+    sink = hashlib.sha1(output.encode()).hexdigest()[:10]
+    return join_path(checkpoint_dir(spark), "farebox_streams", input_tag(source_dir), f"{job}-{sink}")
