@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions import band, flag, round_half_up, speed_mph
+from farebox.functions import band, flag, round_half_up, speed_mph, wall_seconds
 from farebox.operators import (
     approx_quantiles,
     correlation,
@@ -287,3 +287,48 @@ def tip_rate_by_hour(clean: DataFrame, params: StudyParams = DEFAULT) -> DataFra
         )
         .orderBy("day_kind", "hour")
     )
+
+
+# Trip duration band edges in minutes: [0-5), [5-10), [10-20), [20-30), [30-60), [60-120), >=120.
+DURATION_BAND_EDGES = (0.0, 5.0, 10.0, 20.0, 30.0, 60.0, 120.0)
+
+
+def trip_duration_profile(clean: DataFrame, edges: tuple[float, ...] = DURATION_BAND_EDGES) -> DataFrame:
+    """Clean trips per month and wall-clock duration band, with the band's unrounded share of the month.
+
+    Shows what the duration rule admits: very short trips and trips of many hours.
+    """
+    minutes = (wall_seconds(PICKUP, "tpep_dropoff_datetime") / F.lit(60.0))
+    grouped = clean.groupBy("mnth", band(minutes, edges).alias("duration_band")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+    month_total = F.sum("trips").over(Window.partitionBy("mnth"))
+    return grouped.select(
+        "mnth", "duration_band", "trips", (F.lit(100.0) * F.col("trips") / month_total).alias("pct")
+    ).orderBy("mnth", "duration_band")
+
+
+def zone_net_flow(clean: DataFrame) -> DataFrame:
+    """Per zone and calendar date: clean pickups, dropoffs and their difference (where cabs accumulate).
+
+    Pickups are counted on the pickup date in the pickup zone, dropoffs on the
+    dropoff date in the dropoff zone. Both sides are aggregated first (one row
+    per zone and day) and only those rows are joined.
+    """
+    ups = clean.groupBy(F.col("pulocationid").alias("zone"), F.to_date(PICKUP).alias("trip_date")).agg(
+        F.count(F.lit(1)).alias("pickups")
+    )
+    downs = clean.groupBy(
+        F.col("dolocationid").alias("zone"), F.to_date("tpep_dropoff_datetime").alias("trip_date")
+    ).agg(F.count(F.lit(1)).alias("dropoffs"))
+    cond = ups["zone"].eqNullSafe(downs["zone"]) & (ups["trip_date"] == downs["trip_date"])
+    joined = ups.join(downs, cond, "full_outer")
+    p = F.coalesce(F.col("pickups"), F.lit(0)).cast("bigint")
+    d = F.coalesce(F.col("dropoffs"), F.lit(0)).cast("bigint")
+    return joined.select(
+        F.when(ups["trip_date"].isNotNull(), ups["zone"]).otherwise(downs["zone"]).alias("zone"),
+        F.coalesce(ups["trip_date"], downs["trip_date"]).alias("trip_date"),
+        p.alias("pickups"),
+        d.alias("dropoffs"),
+        (p - d).alias("net"),
+    ).orderBy("zone", "trip_date")

@@ -146,3 +146,19 @@ TIP_RATE_BY_HOUR = _W + (
     "hour(tpep_pickup_datetime)::INT AS hour, count(*) AS trips, avg(100.0 * tip_amount / fare_amount) AS avg_tip_pct "
     "FROM clean WHERE payment_type = 1 AND fare_amount > 0 GROUP BY 1, 2"
 )
+
+TRIP_DURATION_PROFILE = _W + """
+, b AS (SELECT mnth, (epoch(tpep_dropoff_datetime) - epoch(tpep_pickup_datetime)) / 60.0 AS m FROM clean),
+g AS (SELECT mnth, CASE WHEN m >= 0 AND m < 5 THEN '[0-5)' WHEN m >= 5 AND m < 10 THEN '[5-10)'
+                        WHEN m >= 10 AND m < 20 THEN '[10-20)' WHEN m >= 20 AND m < 30 THEN '[20-30)'
+                        WHEN m >= 30 AND m < 60 THEN '[30-60)' WHEN m >= 60 AND m < 120 THEN '[60-120)'
+                        WHEN m >= 120 THEN '>=120' END AS duration_band, count(*) AS trips FROM b GROUP BY 1, 2)
+SELECT mnth, duration_band, trips, 100.0 * trips / sum(trips) OVER (PARTITION BY mnth) AS pct FROM g
+"""
+ZONE_NET_FLOW = _W + """
+, u AS (SELECT pulocationid AS zone, CAST(tpep_pickup_datetime AS DATE) AS trip_date, count(*) AS pickups FROM clean GROUP BY 1, 2),
+d AS (SELECT dolocationid AS zone, CAST(tpep_dropoff_datetime AS DATE) AS trip_date, count(*) AS dropoffs FROM clean GROUP BY 1, 2)
+SELECT CASE WHEN u.trip_date IS NOT NULL THEN u.zone ELSE d.zone END AS zone, coalesce(u.trip_date, d.trip_date) AS trip_date,
+       coalesce(pickups, 0) AS pickups, coalesce(dropoffs, 0) AS dropoffs, coalesce(pickups, 0) - coalesce(dropoffs, 0) AS net
+FROM u FULL OUTER JOIN d ON u.zone IS NOT DISTINCT FROM d.zone AND u.trip_date = d.trip_date
+"""

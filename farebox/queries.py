@@ -390,3 +390,11 @@ def fare_per_mile_by_rate_code(spark: SparkSession, source_dir: str) -> DataFram
 
 def tip_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.tip_rate_by_hour(clean_trips(spark, source_dir))
+
+
+def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.trip_duration_profile(clean_trips(spark, source_dir))
+
+
+def zone_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.zone_net_flow(clean_trips(spark, source_dir))

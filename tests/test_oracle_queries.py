@@ -67,6 +67,8 @@ CASES = {
     "tip_quartiles": (queries.tip_quartiles, A.TIP_QUARTILES),
     "fare_per_mile_by_rate_code": (queries.fare_per_mile_by_rate_code, A.FARE_PER_MILE_BY_RATE_CODE),
     "tip_rate_by_hour": (queries.tip_rate_by_hour, A.TIP_RATE_BY_HOUR),
+    "trip_duration_profile": (queries.trip_duration_profile, A.TRIP_DURATION_PROFILE),
+    "zone_net_flow": (queries.zone_net_flow, A.ZONE_NET_FLOW),
     "fare_quantiles_by_month": (queries.fare_quantiles_by_month, A.FARE_QUANTILES_BY_MONTH),
     "tip_mean_vs_median": (queries.tip_mean_vs_median, A.TIP_MEAN_VS_MEDIAN),
     "clean_and_load_trips": (queries.clean_and_load_trips, C.CLEAN_TRIPS),
