@@ -65,3 +65,9 @@ def test_slice_read_prunes_partitions(spark, scratch, raw):
     assert dec2.count() == expected.count()
     assert read_slice(wh, 12, None).count() == clean_trips(raw).where("mnth = 12 AND vendorid IS NULL").count()
     assert read_slice(wh, 7, 9).count() == 0
+
+
+def test_rebalanced_load_keeps_every_row(spark, scratch, raw):
+    wh = Warehouse(spark, os.path.join(scratch, "wh_rebalance"), database="rebalance_db")
+    table = load_clean_table(wh, raw, rebalance=True)
+    assert counts(table) == counts(clean_trips(raw))
