@@ -9,6 +9,7 @@ result is stored as its own table; the job returns one row per step.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +39,15 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 STEPS_SCHEMA = "step_no int, step string, table_name string, n_rows bigint"
 
 
-def run_study(spark: SparkSession, wh: Warehouse, trips: DataFrame, lines: DataFrame) -> DataFrame:
-    """Run every step and return ``step_no, step, table_name, n_rows``."""
+def run_study(
+    spark: SparkSession, wh: Warehouse, trips: DataFrame, lines: DataFrame, *, parallel_analyses: int = 4
+) -> DataFrame:
+    """Run every step and return ``step_no, step, table_name, n_rows``.
+
+    The analyses only read the clean table, so up to ``parallel_analyses`` of
+    them are submitted as concurrent Spark jobs; each one's final stage is
+    tiny, and running them side by side keeps executors busy between stages.
+    """
     steps: list[tuple[int, str, str, int]] = []
 
     def record(step: str, table: str) -> None:
@@ -59,7 +67,13 @@ def run_study(spark: SparkSession, wh: Warehouse, trips: DataFrame, lines: DataF
     record("rejected_trips", "rejected_trips")
 
     clean = wh.table("clean_trips")
-    for name, fn in ANALYSES.items():
-        wh.overwrite(fn(clean), name, fmt="parquet")
-        record(name, name)
+
+    def analyse(name: str) -> int:
+        wh.overwrite(ANALYSES[name](clean), name, fmt="parquet")
+        return wh.table(name).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_analyses)) as pool:
+        counts = list(pool.map(analyse, ANALYSES))
+    for name, n in zip(ANALYSES, counts):
+        steps.append((len(steps) + 1, name, wh.name(name), n))
     return spark.createDataFrame(steps, STEPS_SCHEMA)
