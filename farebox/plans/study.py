@@ -1,9 +1,12 @@
 """The whole trip study as one job: ingest, audit, cleaning load and the fourteen analyses.
 
 Steps run in order against a ``Warehouse``. The clean table is written once
-(partitioned ORC) and every analysis reads it back, so the cleaning rules run
-a single time and each analysis scans only the columns it needs. Each step's
-result is stored as its own table; the job returns one row per step.
+(partitioned ORC), so the cleaning rules run a single time. The analyses then
+share one column-pruned scan of it: ``analysis_cube`` reduces the clean trips
+to a stored table of a few thousand group rows, and each analysis is a small
+projection of that table. Each step's result is stored as its own table; the
+job returns one row per step. ``ANALYSES`` keeps the stand-alone form of each
+analysis, which reads the clean trips directly.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import analysis, audit
+from farebox.plans import analysis, audit, cube
 from farebox.plans.ingest import ingest_files, quarantine_malformed
 from farebox.plans.loading import load_clean_table, quarantine_rejects
 from farebox.sources.warehouse import Warehouse
@@ -44,9 +47,8 @@ def run_study(
 ) -> DataFrame:
     """Run every step and return ``step_no, step, table_name, n_rows``.
 
-    The analyses only read the clean table, so up to ``parallel_analyses`` of
-    them are submitted as concurrent Spark jobs; each one's final stage is
-    tiny, and running them side by side keeps executors busy between stages.
+    The analyses only read the stored cube (a few thousand rows), so up to
+    ``parallel_analyses`` of them are submitted as concurrent Spark jobs.
     """
     steps: list[tuple[int, str, str, int]] = []
 
@@ -66,10 +68,12 @@ def run_study(
     quarantine_rejects(wh, trips)
     record("rejected_trips", "rejected_trips")
 
-    clean = wh.table("clean_trips")
+    wh.overwrite(cube.analysis_cube(wh.table("clean_trips")), "analysis_cube", fmt="parquet")
+    record("analysis_cube", "analysis_cube")
+    groups = wh.table("analysis_cube")
 
     def analyse(name: str) -> int:
-        wh.overwrite(ANALYSES[name](clean), name, fmt="parquet")
+        wh.overwrite(cube.FROM_CUBE[name](groups), name, fmt="parquet")
         return wh.table(name).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_analyses)) as pool:
