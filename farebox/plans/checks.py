@@ -120,6 +120,15 @@ def first_failed_rule(p: StudyParams = DEFAULT) -> Column:
     return expr
 
 
+def first_failed_position(p: StudyParams = DEFAULT) -> Column:
+    """Position (from 0) of the first load rule that is not TRUE, NULL when all pass."""
+    expr = None
+    for i, rule in enumerate(load_rules(p).values()):
+        failed = ~is_true(rule)
+        expr = F.when(failed, F.lit(i)) if expr is None else expr.when(failed, F.lit(i))
+    return expr
+
+
 def failed_rule_count(p: StudyParams = DEFAULT) -> Column:
     """How many load rules are not TRUE for the row."""
     total = None

@@ -9,8 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions import flag, is_true
-from farebox.plans.checks import DEFAULT, PICKUP, StudyParams, failed_rule_count, first_failed_rule, load_rules, passes_all
+from farebox.functions import flag, is_true, round_half_up
+from farebox.plans.checks import (
+    DEFAULT,
+    PICKUP,
+    StudyParams,
+    failed_rule_count,
+    first_failed_position,
+    first_failed_rule,
+    load_rules,
+    passes_all,
+)
 from farebox.schema import CLEAN_DATA_COLUMNS, TRIP_COLUMNS
 
 
@@ -77,3 +86,43 @@ def reconciliation(raw: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
         )
         .orderBy("vendorid")
     )
+
+
+def vendor_daily_quality(raw: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Per vendor and pickup date: raw rows, rows the load rejects, their share and the leading first failure.
+
+    Shows whether a vendor's data quality drifts over the period. ``top_rule``
+    is the rule that is the first failure of the most rejected rows that day
+    (ties go to the earlier rule), NULL when nothing was rejected. Rows are
+    first reduced to (vendor, date, first failed rule) counts, at most
+    fourteen per vendor and day, with a partial aggregate in every task, so a
+    vendor holding most of the trips never gathers in one task.
+    """
+    names = list(load_rules(params))
+    per_rule = (
+        raw.select(
+            "vendorid",
+            F.to_date(PICKUP).alias("pickup_date"),
+            first_failed_position(params).alias("pos"),
+        )
+        .groupBy("vendorid", "pickup_date", "pos")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    rejected = F.col("pos").isNotNull()
+    top = F.max_by(F.col("pos"), F.when(rejected, F.struct(F.col("n"), -F.col("pos"))))
+    daily = per_rule.groupBy("vendorid", "pickup_date").agg(
+        F.sum("n").cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum(F.when(rejected, F.col("n"))), F.lit(0)).cast("bigint").alias("rejected_rows"),
+        top.alias("top_pos"),
+    )
+    return daily.select(
+        "vendorid",
+        "pickup_date",
+        "raw_rows",
+        "rejected_rows",
+        round_half_up(F.lit(100.0) * F.col("rejected_rows") / F.col("raw_rows"), 2).alias("rejected_pct"),
+        F.when(
+            F.col("rejected_rows") > 0,
+            F.element_at(F.array(*[F.lit(n) for n in names]), F.col("top_pos") + 1),
+        ).alias("top_rule"),
+    ).orderBy("vendorid", "pickup_date")

@@ -57,6 +57,27 @@ SELECT vendorid, count(*) AS raw_n,
 FROM trips GROUP BY vendorid
 """
 
+_RULE_NAMES = "[" + ", ".join(f"'{n}'" for n in LOAD_RULES) + "]"
+
+VENDOR_DAILY_QUALITY = f"""
+WITH r AS (
+  SELECT vendorid, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {FIRST_FAILED} AS rule FROM trips
+), c AS (
+  SELECT vendorid, pickup_date, rule, count(*) AS n FROM r GROUP BY vendorid, pickup_date, rule
+), top AS (
+  SELECT vendorid, pickup_date, rule, row_number() OVER (
+    PARTITION BY vendorid, pickup_date ORDER BY n DESC, list_position({_RULE_NAMES}, rule)) AS k
+  FROM c WHERE rule IS NOT NULL
+)
+SELECT c.vendorid, c.pickup_date, sum(n)::BIGINT AS raw_rows,
+       coalesce(sum(n) FILTER (WHERE c.rule IS NOT NULL), 0)::BIGINT AS rejected_rows,
+       round(100.0 * coalesce(sum(n) FILTER (WHERE c.rule IS NOT NULL), 0) / sum(n), 2) AS rejected_pct,
+       any_value(t.rule) AS top_rule
+FROM c LEFT JOIN top t ON t.k = 1 AND t.vendorid IS NOT DISTINCT FROM c.vendorid
+  AND t.pickup_date IS NOT DISTINCT FROM c.pickup_date
+GROUP BY c.vendorid, c.pickup_date
+"""
+
 CLEAN_COUNT = f"SELECT count(*) AS total_rec FROM ({CLEAN_TRIPS})"
 
 CLEAN_PARTITION_COUNTS = f"SELECT mnth, vendorid, count(*) AS n FROM ({CLEAN_TRIPS}) GROUP BY mnth, vendorid"

@@ -201,6 +201,11 @@ def raw_clean_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.reconciliation(raw_trips(spark, source_dir))
 
 
+def vendor_daily_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and pickup date: raw rows, rows the load rejects, their share and the leading first failure."""
+    return cleaning.vendor_daily_quality(raw_trips(spark, source_dir))
+
+
 def clean_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the clean table as ``total_rec``."""
     return analysis.clean_count(clean_trips(spark, source_dir))

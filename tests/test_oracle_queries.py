@@ -44,6 +44,7 @@ CASES = {
     "duplicate_trip_rows": (queries.duplicate_trip_rows, Q.DUPLICATE_TRIP_ROWS),
     "rejection_summary": (queries.rejection_summary, C.REJECTION_SUMMARY),
     "raw_clean_reconciliation": (queries.raw_clean_reconciliation, C.RAW_CLEAN_RECONCILIATION),
+    "vendor_daily_quality": (queries.vendor_daily_quality, C.VENDOR_DAILY_QUALITY),
     "clean_count": (queries.clean_count, C.CLEAN_COUNT),
     "monthly_avg_fare": (queries.monthly_avg_fare, A.MONTHLY_AVG_FARE),
     "passenger_distribution": (queries.passenger_distribution, A.PASSENGER_DISTRIBUTION),
