@@ -4,8 +4,8 @@ The stream's unit is a delivery: all lines of one ``(file_name,
 delivered_at)``, landing together in one source file. Each micro-batch:
 
 1. finds, per file name in the batch, its latest delivery in the batch;
-2. looks up which delivery the table currently holds for those names (a
-   partition-pruned read of one small record per file);
+2. looks up which delivery the table currently holds for those names (the
+   one small record row stored per file, semi-joined to the batch's names);
 3. for names whose batch delivery is the same or newer, rewrites exactly
    those files' partitions (dynamic partition overwrite on ``source_file``).
 
@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.operators.joins import DEFAULT_BROADCAST_ROWS
+from farebox.operators.joins import join_small
 from farebox.plans.checks import DEFAULT, PICKUP, StudyParams
 from farebox.plans.files import data_lines, latest_deliveries, parsed_columns
 from farebox.schema import TRIP_COLUMNS
+from farebox.sources.workspace import checkpoint_dir
 
 SOURCE = "source_file"
 
@@ -52,32 +53,35 @@ class DeliveryTable:
         self.derive = derive
         self.fmt = fmt
 
-    def held(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        """Delivery currently stored for each of ``names`` (pruned to those partitions)."""
-        if not names or not _path_exists(spark, self.path):
+    def held(self, spark: SparkSession, names: DataFrame) -> DataFrame:
+        """Delivery currently stored for each file name in ``names`` (one record row per stored file)."""
+        if not _path_exists(spark, self.path):
             return spark.createDataFrame([], "file_name string, held_at timestamp_ntz")
         table = spark.read.format(self.fmt).load(self.path)
-        return (
-            table.where(F.col(SOURCE).isin(names) & (F.col("record") == 0))
-            .select(F.col(SOURCE).alias("file_name"), F.col("delivered_at").alias("held_at"))
+        records = table.where(F.col("record") == 0).select(
+            F.col(SOURCE).alias("file_name"), F.col("delivered_at").alias("held_at")
         )
+        return join_small(records, names.select("file_name"), "file_name", "left_semi")
 
     def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            # One row per delivery in the batch: bounded by the trigger size, not by the data.
-            newest = {r["file_name"]: r["delivered_at"] for r in latest_deliveries(batch).collect()}
-            held = {r["file_name"]: r["held_at"] for r in self.held(spark, list(newest)).collect()}
-            keep = [(f, at) for f, at in newest.items() if f not in held or at >= held[f]]
-            if not keep:
+            # One row per delivery in the batch, stored once; the decision below stays in Spark.
+            checkpoint_dir(spark)
+            newest = latest_deliveries(batch).select("file_name", "delivered_at").checkpoint(eager=True)
+            held = self.held(spark, newest)
+            keep = (
+                newest.join(held, "file_name", "left")
+                .where(F.col("held_at").isNull() | (F.col("delivered_at") >= F.col("held_at")))
+                .select("file_name", "delivered_at")
+                .checkpoint(eager=True)
+            )
+            if keep.isEmpty():
                 return
-            keep_df = spark.createDataFrame(keep, "file_name string, delivered_at timestamp_ntz")
-            if len(keep) <= DEFAULT_BROADCAST_ROWS:
-                keep_df = F.broadcast(keep_df)
-            lines = batch.join(keep_df, ["file_name", "delivered_at"], "left_semi")
+            lines = join_small(batch, keep, ["file_name", "delivered_at"], "left_semi")
             data = self.derive(data_lines(lines)).withColumn("record", F.lit(1))
-            records = keep_df.withColumn("record", F.lit(0))
+            records = keep.withColumn("record", F.lit(0))
             out = data.unionByName(records, allowMissingColumns=True).withColumn(SOURCE, F.col("file_name"))
             (
                 out.drop("file_name")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox import queries
 from farebox.plans import analysis
@@ -59,3 +60,32 @@ def test_december_analysis_prunes_the_other_month(spark, scratch):
     table = load_clean_table(wh, read_table(spark, data_dir("sf0.001"), "trips"))
     p = plan(analysis.special_day_speed(table))
     assert "PartitionFilters: [isnotnull(mnth" in p and "(mnth" in p and "= 12)" in p
+
+
+def test_join_small_measures_before_broadcasting(spark):
+    from farebox.operators import join_small
+    from farebox.operators.joins import estimated_bytes
+
+    big = spark.range(0, 5000, numPartitions=4).selectExpr("id % 50 AS k", "id")
+    # one row per key, with an odd long name and a null name among them
+    small = big.groupBy("k").agg(F.count(F.lit(1)).alias("n")).selectExpr(
+        "k", "n", "CASE WHEN k = 7 THEN repeat('x', 300) WHEN k = 8 THEN NULL ELSE CAST(k AS STRING) END AS name"
+    )
+    assert estimated_bytes(small) >= 50 * (32 + 8 + 8 + 8) + 300
+    broadcast = join_small(big, small, "k")
+    assert "BroadcastHashJoin" in plan(broadcast)
+    # above the bound the planner decides; with its own broadcast off, the join shuffles
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        shuffled = join_small(big, small, "k", max_broadcast_bytes=0)
+        shuffled_plan = plan(shuffled)
+        shuffled_rows = shuffled.collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in shuffled_plan and "SortMergeJoin" in shuffled_plan
+    assert sorted(broadcast.collect()) == sorted(shuffled_rows)
+    assert broadcast.count() == 5000
