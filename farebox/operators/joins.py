@@ -83,8 +83,20 @@ def join_small(
     the bound the join is left to the planner (a shuffled sort-merge join, with
     adaptive execution splitting skewed keys).
     """
-    checkpoint_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
-    if estimated_bytes(small) <= max_broadcast_bytes:
+    small, fits = stored_and_measured(small, max_broadcast_bytes)
+    if fits:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def stored_and_measured(
+    small: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> tuple[DataFrame, bool]:
+    """Checkpoint ``small`` under the cluster's checkpoint folder and say whether it fits a broadcast.
+
+    The stored copy is computed once, survives lost executors and is what gets
+    measured, so the size check never recomputes the plan behind it.
+    """
+    checkpoint_dir(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    return small, estimated_bytes(small) <= max_broadcast_bytes
