@@ -275,6 +275,28 @@ def fare_per_mile_by_rate_code(clean: DataFrame) -> DataFrame:
     )
 
 
+def airport_flat_fare(clean: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
+    """Per month and vendor, clean airport flat-rate trips and how many were not charged the flat fare.
+
+    Airport trips carry a fixed fare, so any other fare under that rate code is
+    either a mis-keyed rate code or a metering error; its share per vendor and
+    month shows whose meters drift. The rate-code filter reaches the scan.
+    """
+    airport = clean.where(F.col("ratecodeid") == params.airport_rate_code)
+    off = F.col("fare_amount") != F.lit(params.airport_flat_fare)
+    return (
+        airport.groupBy("mnth", "vendorid")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count_if(~off).alias("at_flat_fare"),
+            F.count_if(off).alias("off_flat_fare"),
+            (F.lit(100.0) * F.count_if(off) / F.count(F.lit(1))).alias("pct_off"),
+            F.avg(F.when(off, F.col("fare_amount"))).alias("mean_off_fare"),
+        )
+        .orderBy("mnth", "vendorid")
+    )
+
+
 def tip_rate_by_hour(clean: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
     """Mean tip as a percentage of the fare for card trips with a positive fare, by day kind and pickup hour."""
     card = clean.where((F.col("payment_type") == params.card_payment) & (F.col("fare_amount") > 0))

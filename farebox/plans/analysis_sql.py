@@ -141,6 +141,12 @@ FARE_PER_MILE_BY_RATE_CODE = _W + (
     "SELECT ratecodeid, count(*) AS trips, avg(fare_amount / trip_distance) AS mean_fare_per_mile, "
     "sum(fare_amount) / sum(trip_distance) AS overall_fare_per_mile FROM clean WHERE trip_distance > 0 GROUP BY ratecodeid"
 )
+AIRPORT_FLAT_FARE = _W + (
+    "SELECT mnth, vendorid, count(*) AS trips, count_if(fare_amount = 52.0) AS at_flat_fare, "
+    "count_if(fare_amount <> 52.0) AS off_flat_fare, 100.0 * count_if(fare_amount <> 52.0) / count(*) AS pct_off, "
+    "avg(CASE WHEN fare_amount <> 52.0 THEN fare_amount END) AS mean_off_fare "
+    "FROM clean WHERE ratecodeid = 2 GROUP BY mnth, vendorid"
+)
 TIP_RATE_BY_HOUR = _W + (
     "SELECT CASE WHEN dayofweek(tpep_pickup_datetime) IN (0, 6) THEN 'weekend' ELSE 'weekday' END AS day_kind, "
     "hour(tpep_pickup_datetime)::INT AS hour, count(*) AS trips, avg(100.0 * tip_amount / fare_amount) AS avg_tip_pct "

@@ -37,6 +37,9 @@ class StudyParams:
     surcharge_values: tuple[float, ...] = (0.0, 0.3)
     # Payment type that carries tips (credit card).
     card_payment: int = 1
+    # Rate code of trips between Manhattan and JFK airport, and their flat fare in dollars.
+    airport_rate_code: int = 2
+    airport_flat_fare: float = 52.0
     # Tip band edges in dollars: [0-5), [5-10), [10-15), [15-20), >=20.
     tip_band_edges: tuple[float, ...] = (0.0, 5.0, 10.0, 15.0, 20.0)
     # Holiday windows: Christmas Day and New Year's Eve, as [start, end) pairs.

@@ -465,6 +465,11 @@ def fare_per_mile_by_rate_code(spark: SparkSession, source_dir: str) -> DataFram
     return analysis.fare_per_mile_by_rate_code(clean_trips(spark, source_dir))
 
 
+def airport_flat_fare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean airport flat-rate trips per month and vendor, and how many were charged another fare."""
+    return analysis.airport_flat_fare(clean_trips(spark, source_dir))
+
+
 def tip_rate_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean tip as a percentage of the fare for card trips with a positive fare, by day kind and pickup hour."""
     return analysis.tip_rate_by_hour(clean_trips(spark, source_dir))

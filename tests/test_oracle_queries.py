@@ -67,6 +67,7 @@ CASES = {
     "speed_uplift": (queries.speed_uplift, A.SPEED_UPLIFT),
     "tip_quartiles": (queries.tip_quartiles, A.TIP_QUARTILES),
     "fare_per_mile_by_rate_code": (queries.fare_per_mile_by_rate_code, A.FARE_PER_MILE_BY_RATE_CODE),
+    "airport_flat_fare": (queries.airport_flat_fare, A.AIRPORT_FLAT_FARE),
     "tip_rate_by_hour": (queries.tip_rate_by_hour, A.TIP_RATE_BY_HOUR),
     "trip_duration_profile": (queries.trip_duration_profile, A.TRIP_DURATION_PROFILE),
     "zone_net_flow": (queries.zone_net_flow, A.ZONE_NET_FLOW),
