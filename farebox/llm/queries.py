@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import chat_windows, exact_copies, url_filter
+from farebox.llm import chat_windows, exact_copies, mixing, simhash, url_filter, vector_links
+from farebox.llm.byte_bpe import ByteBpe, read_ranks, slices
+from farebox.llm.language import identify_language, learn_languages
 from farebox.llm.text import single_spaced
+from farebox.llm.token_count import TokenCounter, count_tokens
 from farebox.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 #: Sites and sections whose verdict is settled.
@@ -50,3 +58,61 @@ def find_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("text_sha256", F.sha2(single_spaced(F.col("text")), 256))
     marked = exact_copies.mark_copies(docs, carry=["text_sha256"])
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def token_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by byte-level BPE, decode it again, and digest both."""
+    bpe = ByteBpe(read_ranks(token_file("byte_bpe_50k.tiktoken")))
+    names = [str(i) for i in range(len(bpe.tokens))]
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = []
+            for text in batch.column("text").to_pylist():
+                ids = bpe.encode(text or "").tolist()
+                told = " ".join(map(names.__getitem__, ids)).encode()
+                rows.append((len(ids), hashlib.sha256(told).hexdigest(), hashlib.sha256(bpe.decode(ids)).hexdigest()))
+            columns = [batch.column("doc_id"), *map(pa.array, zip(*rows))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return docs.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds a context of 1,024 tokens."""
+    with open(token_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = TokenCounter.from_json(file.read())
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return count_tokens(docs, counter).withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings within each label."""
+    return vector_links.link_vectors(table(spark, folder, "embeddings"))
+
+
+def link_near_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and its group of near-duplicates."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of every document, with its source's target."""
+    mix = mixing.mix_sources(table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them are held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = learn_languages(docs.where(~held_out))
+    told = identify_language(docs.select("doc_id", held_out.alias("held_out"), "text"), network)
+    return told.drop("text")
