@@ -38,7 +38,7 @@ def compare_in_buckets(
     dealt = dealt.drop("_other", "_blocks").repartition(*keys).sortWithinPartitions(*keys)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, starts in _groups(batches, keys):
+        for batch, starts in groups(batches, keys):
             found = []
             for begin, end in zip(starts, starts[1:]):
                 if end - begin > 1:
@@ -56,7 +56,7 @@ def compare_in_buckets(
     return dealt.mapInArrow(compared, schema)
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+def groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
     """Sorted rows in batches that end with a group, and where their groups begin and end."""
     held: pa.RecordBatch | None = None
     for batch in batches:
