@@ -28,6 +28,8 @@ LENGTH, GRAM = 50, 24
 PIECE_WINDOWS = 64
 #: Parts whose transforms are built apart and then merged.
 SHARDS = 4
+#: Bytes by which a round of merging refines the order.
+SYMBOL = 3
 BYTE_HASH = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 STEPS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
@@ -109,35 +111,55 @@ def shared_anchors(docs: DataFrame) -> DataFrame:
     return sent.mapInArrow(unpack, "row long, start int, windows int, anchor long")
 
 
-def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a cyclic text in the order of the strings of ``LENGTH`` bytes there, and the byte before each."""
+def transform(text: np.ndarray) -> np.ndarray:
+    """Positions of a cyclic text in the order of the strings of ``LENGTH`` bytes there."""
     around = np.resize(text, len(text) + LENGTH - 1)
     keys = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(around, LENGTH)).view(f"S{LENGTH}")[:, 0]
-    order = np.argsort(keys, kind="stable")
-    return order, text[order - 1]
+    return np.argsort(keys, kind="stable")
+
+
+def symbols(shards: Sequence[np.ndarray], orders: Sequence[np.ndarray], width: int) -> np.ndarray:
+    """For every suffix of every shard, in its order, the ``width`` bytes before it as one number, small where possible."""
+    before = []
+    for text, order in zip(shards, orders):
+        joined = np.zeros(len(text), np.int32)
+        for back in range(width, 0, -1):
+            joined = (joined << 8) | np.roll(text, back)
+        before.append(joined[order])
+    before = np.concatenate(before)
+    used = np.zeros(1 << (8 * width), bool)
+    used[before] = True
+    ranks = np.cumsum(used, dtype=np.int32) - 1
+    return ranks[before].astype(np.uint16 if ranks[-1] < 1 << 16 else np.int32)
 
 
 def equal_strings(shards: Sequence[np.ndarray]) -> np.ndarray:
     """For every position of the given texts, in turn, a number that equal strings of ``LENGTH`` bytes share.
 
-    Each text gets its own Burrows-Wheeler transform. An interleaving tells
-    from which text each suffix of the merged order comes. It begins with one
-    text after another and is refined as often as the strings are long: round k
-    sorts it by the first k bytes, by moving every entry to the place of its
-    preceding byte. Where byte or interval differ, a new interval begins, so
-    after the last round each interval holds the suffixes that share ``LENGTH``
-    bytes. Suffixes are never compared across texts.
+    Each text gets its own Burrows-Wheeler transform, with ``SYMBOL`` bytes as
+    one symbol. An interleaving tells from which text each suffix of the merged
+    order comes. It begins with one text after another and is refined round by
+    round: every entry moves to the place of the symbol before it, which sorts
+    the suffixes by one more symbol. Where symbol or interval differ, a new
+    interval begins, so after the last round each interval holds the suffixes
+    that share ``LENGTH`` bytes. Suffixes are never compared across texts.
     """
-    orders, before = zip(*map(transform, shards))
-    before = np.concatenate(before)
+    orders = [transform(text) for text in shards]
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
     interval = np.zeros(len(source), np.int32)
-    byte = np.empty(len(source), np.uint8)
-    for _ in range(LENGTH):
-        byte[np.argsort(source, kind="stable")] = before
-        moved = np.argsort(byte, kind="stable")
-        source, byte_now, interval = source[moved], byte[moved], interval[moved]
-        interval = np.append(0, np.cumsum((byte_now[1:] != byte_now[:-1]) | (interval[1:] != interval[:-1]), dtype=np.int32)).astype(np.int32)
+    rounds = [(LENGTH % SYMBOL, 1), (SYMBOL, LENGTH // SYMBOL)]
+    for width, times in rounds:
+        if not width:
+            continue
+        before = symbols(shards, orders, width)
+        symbol = np.empty_like(before)
+        for _ in range(times):
+            symbol[np.argsort(source, kind="stable")] = before
+            moved = np.argsort(symbol, kind="stable")
+            source, now, interval = source[moved], symbol[moved], interval[moved]
+            new = (now[1:] != now[:-1]) | (interval[1:] != interval[:-1])
+            interval = np.zeros(len(source), np.int32)
+            np.cumsum(new, out=interval[1:])
     out = np.empty(len(source), np.int32)
     offsets = np.cumsum([0, *map(len, shards)])
     out[np.concatenate([o + at for o, at in zip(orders, offsets)])] = interval[np.argsort(source, kind="stable")]
@@ -170,8 +192,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """For each ``row`` of ``docs`` (``row``, ``id``, ``bytes``), the byte ranges that a smaller id has too."""
     runs = shared_anchors(docs.select("row", "bytes")).groupBy("row").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
     cut = lambda r: F.struct(r["start"].alias("start"), r["anchor"].alias("anchor"), F.substring(F.col("bytes"), r["start"] + 1, r["windows"] + LENGTH - 1).alias("piece"))
-    pieces = store(docs.join(runs, "row").select("row", "id", F.explode(F.transform("runs", cut)).alias("at")).select("row", "id", "at.*"))
-    distinct = store(pieces.groupBy("anchor", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last")))
+    pieces = store(docs.join(runs, "row").select("row", "id", F.explode(F.transform("runs", cut)).alias("at")).select("row", "id", "at.*", F.xxhash64("at.piece").alias("name")))
+    distinct = store(pieces.groupBy("anchor", "name", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last")))
     texts = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"))
     known = "array<struct<offset:int,windows:int,least:bigint>>"
 
@@ -183,16 +205,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             told = [i for i, held in enumerate(found) if any(h["least"] < last[i] for h in held)]
             kind = pa.list_(pa.struct([("offset", pa.int32()), ("windows", pa.int32()), ("least", pa.int64())]))
             own = rows.take(pa.array(told, pa.int64()))
-            yield pa.RecordBatch.from_arrays([own.column("anchor"), own.column("piece"), pa.array([found[i] for i in told], kind)], names=["anchor", "piece", "held"])
+            yield pa.RecordBatch.from_arrays([own.column("anchor"), own.column("name"), pa.array([found[i] for i in told], kind)], names=["anchor", "name", "held"])
 
     several = distinct.join(texts.where("texts > 1"), "anchor").drop("texts").repartition("anchor").sortWithinPartitions("anchor")
-    several = several.mapInArrow(compared, f"anchor long, piece binary, held {known}")
+    several = several.mapInArrow(compared, f"anchor long, name long, held {known}")
     whole = F.array(F.struct(F.lit(0).alias("offset"), (F.length("piece") - LENGTH + 1).alias("windows"), F.col("first").alias("least"))).cast(known)
-    single = distinct.where("first < last").join(texts.where("texts = 1"), "anchor").select("anchor", "piece", whole.alias("held"))
+    single = distinct.where("first < last").join(texts.where("texts = 1"), "anchor").select("anchor", "name", whole.alias("held"))
     held = store(several.unionByName(single))
     earlier = F.filter("held", lambda h: h["least"] < F.col("id"))
     span = lambda h: F.struct((F.col("start") + h["offset"]).alias("begin"), (F.col("start") + h["offset"] + h["windows"] + LENGTH - 1).alias("end"))
-    found = pieces.join(held, ["anchor", "piece"]).select("row", F.explode(F.transform(earlier, span)).alias("range"))
+    found = pieces.drop("piece").join(held, ["anchor", "name"]).select("row", F.explode(F.transform(earlier, span)).alias("range"))
     return found.groupBy("row").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
 
 
