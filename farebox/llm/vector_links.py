@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -57,10 +59,18 @@ class BinaryCodes:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows."""
     flat = vectors.flatten().to_numpy(zero_copy_only=False)
     return flat.reshape(len(vectors), -1)
 
 
+def _of_length(vectors: np.ndarray, length: int) -> np.ndarray:
+    """Rows cut off, or filled up with 0, to the given length."""
+    out = np.zeros((len(vectors), length))
+    out[:, : vectors.shape[1]] = vectors[:, :length]
+    return out
+
+
 def link_vectors(
     vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", min_cosine: float = 0.93
 ) -> DataFrame:
@@ -74,40 +84,38 @@ def link_vectors(
 
     Returns ``id_col``, ``n_links``, ``component_id`` (smallest id that links
     reach) and ``kept``. Copies of a vector are compared once and counted in
-    full. Rows whose label is null, or whose vector is null, zero, holds null or
-    non-finite components, or has another length than the first vector of the
-    fitted sample, link with nothing. Other columns are not read.
+    full. Rows whose label is null, or whose vector is null, zero, or holds null
+    or non-finite components, link with nothing. Vectors link only with others
+    of their length; the codes are learned for the most frequent length. Other
+    columns are not read.
     """
     rows = vectors.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"), F.col(vector_col).alias("_vector"))
-    alone = rows.select("_id", F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"))
-    fine = rows.where(F.col("_label").isNotNull() & usable(F.col("_vector")))
-    sample = [r[0] for r in fine.select("_vector").orderBy(F.xxhash64("_vector")).limit(FITTED_VECTORS).collect()]
+    fine = F.col("_label").isNotNull() & usable(F.col("_vector"))
+    found = rows.where(~fine).select("_id", F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"))
+    sample = [r[0] for r in rows.where(fine).select("_vector").orderBy(F.xxhash64("_vector")).limit(FITTED_VECTORS).collect()]
     if sample:
-        length = len(sample[0])
+        (length, _), = Counter(map(len, sample)).most_common(1)
         codes = BinaryCodes(np.array([v for v in sample if len(v) == length]))
-        fine = fine.where(F.size("_vector") == length)
-        alone = alone.limit(0).unionByName(
-            rows.where(F.col("_label").isNull() | ~usable(F.col("_vector")) | (F.size("_vector") != length)).select(
-                "_id", F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id")
-            )
-        ).unionByName(_linked(fine, codes, min_cosine))
-    return alone.select(F.col("_id").alias(id_col), "n_links", "component_id", F.col("_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        found = found.unionByName(_linked(rows.where(fine), codes, min_cosine))
+    return found.select(F.col("_id").alias(id_col), "n_links", "component_id", F.col("_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def _linked(fine: DataFrame, codes: BinaryCodes, min_cosine: float) -> DataFrame:
-    """Links and components of vectors that all have a label, a direction and one length."""
+    """Links and components of vectors that all have a label and a direction."""
     classes = fine.groupBy("_label", "_vector").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     schema = StructType([*classes.schema.fields, StructField("code", LongType())])
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                own = codes.encode(unit(_matrix(batch.column("_vector"))))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own)], names=schema.names)
+            lengths = pc.list_value_length(batch.column("_vector")).to_numpy()
+            for length in np.unique(lengths):
+                own = batch.filter(pa.array(lengths == length))
+                found = codes.encode(_of_length(unit(_matrix(own.column("_vector"))), len(codes.mean)))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found)], names=schema.names)
 
     classes = store(classes.mapInArrow(coded, schema).withColumn("node", F.xxhash64("_label", "_vector")))
     tables = F.sequence(F.lit(0), F.lit(CODE_BITS // TABLE_BITS - 1))
-    looked_up = classes.withColumn("table", F.explode(tables)).withColumn(
+    looked_up = classes.withColumns({"table": F.explode(tables), "length": F.size("_vector")}).withColumn(
         "part", F.expr(f"shiftrightunsigned(code, table * {TABLE_BITS}) & {(1 << TABLE_BITS) - 1}")
     )
 
@@ -124,7 +132,7 @@ def _linked(fine: DataFrame, codes: BinaryCodes, min_cosine: float) -> DataFrame
         told = (found > 0) | (root != np.arange(len(root)))
         return pa.record_batch({"a": node[told], "b": node[root[told]], "links": found[told]})
 
-    found = compare_in_buckets(looked_up, ["_label", "table", "part"], "node", near, "a long, b long, links long")
+    found = compare_in_buckets(looked_up, ["_label", "length", "table", "part"], "node", near, "a long, b long, links long")
     found = store(found.groupBy("a", "b").agg(F.sum("links").alias("links")))
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     rooted = components(found)
