@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from farebox.operators.joins import estimated_bytes
 
+#: Removes a job's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Largest join side that is sent whole to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -23,12 +25,22 @@ def store(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new folder of the shared storage and return the stored table.
 
     This cuts the lineage: later jobs read files that outlive any executor, and
-    the planner knows their size. The files stay until the cluster clears its
+    the planner knows their size. What was shuffled for it is no longer needed
+    then and goes at once. The files stay until the cluster clears its
     checkpoint folder, since results may read them at any later time.
     """
-    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def sized(stored: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
