@@ -1,7 +1,6 @@
 """Counting operators.
 
-Every operator here is a scan followed by a hash aggregate (duplicate finding
-counts row hashes first, then groups only the candidate rows). Spark plans a
+Every operator here is a scan followed by a hash aggregate. Spark plans a
 partial aggregate before the shuffle, so a key that holds a large share of the
 rows (one vendor, one zone, one group of copies) is collapsed inside each task
 and never lands whole on one reducer.
@@ -13,10 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from farebox.functions import any_true
-from farebox.operators.joins import DEFAULT_BROADCAST_BYTES, stored_and_measured
 
 
 def _keys(by: str | Sequence[str]) -> list[str]:
@@ -89,53 +86,13 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     )
 
 
-def row_hash(df: DataFrame, columns: Sequence[str]) -> Column:
-    """64-bit hash of ``columns`` that is equal for rows a grouping treats as equal.
-
-    Grouping counts -0.0 as 0.0, so floating-point zeros are made positive before
-    hashing; NULLs hash alike, and NaNs share one bit pattern in the hash.
-    """
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    parts = []
-    for c in columns:
-        v = F.col(c)
-        if isinstance(types[c], (DoubleType, FloatType)):
-            v = F.when(v == 0, F.lit(0.0).cast(types[c])).otherwise(v)
-        parts.append(v)
-    return F.xxhash64(*parts)
-
-
-def duplicate_groups(
-    df: DataFrame,
-    columns: Sequence[str] | None = None,
-    name: str = "copies",
-    *,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
+def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None, name: str = "copies") -> DataFrame:
     """Groups of rows equal in ``columns`` (NULL equals NULL) that occur more than once.
 
-    Nearly every row is unique, so shuffling whole rows only to count them
-    would move the entire table. Instead a 64-bit hash of each row is counted
-    first (a partial aggregate; eight bytes and a count per row reach the
-    shuffle), the hashes seen more than once are stored and measured, and only
-    rows carrying one of them are picked out with a broadcast semi-join and
-    grouped exactly. Equal rows always share a hash, so nothing is missed, and a
-    collision only adds a candidate that the exact grouping then drops. When
-    the repeated hashes are too many to broadcast, the rows are grouped
-    directly. Either way the grouping collapses a huge group of copies inside
-    each task before the shuffle.
+    A huge group of copies collapses inside each task before the shuffle.
     """
     cols = list(columns) if columns is not None else df.columns
-    hashed = df.select(*cols, row_hash(df, cols).alias("__h"))
-    repeated = (
-        hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__h")
-    )
-    repeated, fits = stored_and_measured(repeated, max_broadcast_bytes)
-    if fits:
-        candidates = hashed.join(F.broadcast(repeated), "__h", "left_semi").drop("__h")
-    else:
-        candidates = df.select(*cols)
-    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
+    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
 
 
 def value_counts(

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from farebox.sources.workspace import checkpoint_dir
+from farebox.sources.workspace import ensure_checkpoint_dir
 
 # A broadcast side is sent whole to every executor and held there as a hash table.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -97,6 +97,6 @@ def stored_and_measured(
     The stored copy is computed once, survives lost executors and is what gets
     measured, so the size check never recomputes the plan behind it.
     """
-    checkpoint_dir(small.sparkSession)
+    ensure_checkpoint_dir(small.sparkSession)
     small = small.checkpoint(eager=True)
     return small, estimated_bytes(small) <= max_broadcast_bytes

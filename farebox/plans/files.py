@@ -24,10 +24,10 @@ from farebox.schema import TRIP_COLUMNS, TRIP_TYPES
 LEADING_LINES = 2
 NULL_TOKENS = ("", "\\N")
 
-# Plain decimal text accepted for each field type.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Plain decimal text accepted for each field type. \z is the very end; $ would also match before a carriage return.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip_cr(c: Column) -> Column:
@@ -53,22 +53,24 @@ def latest_lines(lines: DataFrame) -> DataFrame:
     return join_small(lines, latest, ["file_name", "delivered_at"], "left_semi")
 
 
-def data_lines(lines: DataFrame, leading: int = LEADING_LINES) -> DataFrame:
-    """Data lines of the latest deliveries: past the leading lines, carriage return removed, not empty.
+def split_lines(lines: DataFrame, leading: int = LEADING_LINES) -> DataFrame:
+    """Add ``is_data``, ``text`` (without a trailing carriage return) and its ``fields``.
 
-    Adds ``text`` (the stripped line) and ``fields`` (split at every comma;
-    quotes have no meaning).
+    Data lines are past the leading lines and not empty. Fields are split at
+    every comma; quotes have no meaning.
     """
-    text = strip_cr(F.col("line"))
     return (
-        latest_lines(lines)
-        .where(F.col("line_no") > leading)
-        .withColumn("text", text)
-        .where(F.col("text") != "")
+        lines.withColumn("text", strip_cr(F.col("line")))
+        .withColumn("is_data", F.coalesce((F.col("line_no") > leading) & (F.col("text") != ""), F.lit(False)))
         .withColumn("fields", F.split(F.col("text"), ",", -1))
     )
 
 
+def data_lines(lines: DataFrame, leading: int = LEADING_LINES) -> DataFrame:
+    """Data lines of each file's latest delivery, with their ``text`` and ``fields``."""
+    return split_lines(latest_lines(lines), leading).where("is_data").drop("is_data")
+
+
 def _parse(raw: Column, dtype) -> Column:
     name = dtype.typeName()
     if name == "integer":
@@ -155,9 +157,10 @@ def header_check(lines: DataFrame, expected: tuple[str, ...] = TRIP_COLUMNS) ->
     Names are trimmed of ASCII spaces and lower-cased after removing one
     trailing carriage return. A delivery without a line 1 has 0 fields and fails.
     """
-    grouped = lines.groupBy("file_name", "delivered_at").agg(
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("__h")
-    )
+    # The deliveries are listed without reading any line; only first lines are compared.
+    listed = deliveries(lines).withColumn("line", F.lit(None).cast("string"))
+    first = lines.where(F.col("line_no") == 1).select("file_name", "delivered_at", "line")
+    grouped = listed.unionByName(first).groupBy("file_name", "delivered_at").agg(F.max("line").alias("__h"))
     names = F.transform(F.split(strip_cr(F.col("__h")), ",", -1), lambda x: F.lower(F.btrim(x, F.lit(" "))))
     want = F.array(*[F.lit(c) for c in expected])
     return grouped.select(

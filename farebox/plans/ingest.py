@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from farebox.plans.files import malformed_lines, parse_trip_lines
+from farebox.plans.files import header_check, malformed_lines, parse_trip_lines
 from farebox.schema import TRIP_SCHEMA
 from farebox.sources.warehouse import Warehouse
 
@@ -19,19 +19,27 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class IngestReport:
-    """What a load reports: the registered table, its row count and a short preview."""
+    """What a load reports: deliveries with an unexpected header, the table, its row count and a short preview."""
 
+    bad_headers: list[Row]
     table: DataFrame
     rows: int
     preview: list[Row]
 
 
-def ingest_files(wh: Warehouse, lines: DataFrame, table: str = RAW_TABLE, preview_rows: int = 10) -> IngestReport:
+def ingest_files(
+    wh: Warehouse, lines: DataFrame, table: str = RAW_TABLE, preview_rows: int = 10, bad_headers: int = 100
+) -> IngestReport:
     """Parse the latest deliveries with the declared schema and register them as the raw table.
 
-    An older table of the same name is replaced. The row count and a preview
-    are read back from the registered table, as a check that the load worked.
+    Headers are checked before any row is loaded; deliveries whose header does
+    not match are logged and reported, up to ``bad_headers`` of them. An older
+    table of the same name is replaced. The row count and a preview are read
+    back from the registered table, as a check that the load worked.
     """
+    unexpected = header_check(lines).where("not header_ok").orderBy("file_name", "delivered_at").limit(bad_headers).collect()
+    for row in unexpected:
+        log.warning("unexpected header: %s, delivered %s, %d fields", row.file_name, row.delivered_at, row.n_fields)
     parsed = parse_trip_lines(lines)
     parsed.write.mode("overwrite").option("compression", wh.compression).format(wh.fmt).save(wh.path(table))
     wh.register(table, TRIP_SCHEMA, (), replace=True)
@@ -39,7 +47,9 @@ def ingest_files(wh: Warehouse, lines: DataFrame, table: str = RAW_TABLE, previe
     rows = loaded.count()
     preview = loaded.limit(preview_rows).collect()
     log.info("loaded %d raw trip rows into %s", rows, wh.name(table))
-    return IngestReport(loaded, rows, preview)
+    for row in preview:
+        log.info("%s", row)
+    return IngestReport(unexpected, loaded, rows, preview)
 
 
 def quarantine_malformed(wh: Warehouse, lines: DataFrame, table: str = MALFORMED_TABLE) -> DataFrame:

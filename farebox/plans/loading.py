@@ -15,13 +15,29 @@ REJECTED_TABLE = "rejected_trips"
 
 
 def load_clean_table(
-    wh: Warehouse, raw: DataFrame, table: str = CLEAN_TABLE, params: StudyParams = DEFAULT, *, rebalance: bool = False
+    wh: Warehouse, raw: DataFrame, table: str = CLEAN_TABLE, params: StudyParams = DEFAULT, *,
+    rebalance: bool = True, keep_others: bool = True,
 ) -> DataFrame:
     """Clean ``raw`` and write it partitioned by month then vendor, replacing only the partitions it fills.
 
-    Re-running the load with the same input leaves the same rows. Returns the registered table.
+    Without ``keep_others`` all other partitions go, so the table holds this
+    load alone. Re-running the load with the same input leaves the same rows.
+    Returns the registered table.
     """
-    wh.overwrite_partitions(clean_trips(raw, params), table, PARTITION_COLUMNS, rebalance=rebalance)
+    clean = clean_trips(raw, params)
+    wh.overwrite_partitions(clean, table, PARTITION_COLUMNS, rebalance=rebalance, keep_others=keep_others)
+    return wh.table(table)
+
+
+def current_clean_table(wh: Warehouse, raw: DataFrame, raw_path: str, table: str = CLEAN_TABLE) -> DataFrame:
+    """The clean table of the raw trips at ``raw_path``, loaded only if these have changed since.
+
+    A table that is up to date keeps its files, so results that read them stay valid.
+    """
+    state = wh.state_of(raw_path)
+    if wh.made_from(table) != state:
+        load_clean_table(wh, raw, table)
+        wh.mark(table, state)
     return wh.table(table)
 
 
@@ -45,7 +61,7 @@ def reload_slices(
     """
     cleaned = clean_trips(resend, params)
     if by_name and wh.exists(table):
-        wh.insert_partitions(cleaned, table)
+        wh.insert_partitions(cleaned, table, PARTITION_COLUMNS)
         wh.register(table, CLEAN_SCHEMA, PARTITION_COLUMNS)
     else:
         wh.overwrite_partitions(cleaned, table, PARTITION_COLUMNS)
@@ -67,27 +83,20 @@ def partition_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n")).orderBy(*PARTITION_COLUMNS)
 
 
-def reload_impact(before: DataFrame, after: DataFrame, resend_clean: DataFrame) -> DataFrame:
+def reload_impact(clean: DataFrame, resend_clean: DataFrame) -> DataFrame:
     """Per partition: rows before and after a reload, and whether the reload replaced it.
 
-    All three inputs are reduced to one row per partition before they meet, so
-    the joins are between a handful of rows.
+    A re-sent batch replaces every partition that it has rows of, so the counts
+    of both inputs tell the result without writing it.
     """
-    keys = list(PARTITION_COLUMNS)
-    b = before.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_before"))
-    a = after.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_after"))
-    r = resend_clean.select(*keys).distinct().withColumn("replaced", F.lit(True))
-    cond_ab = (b["mnth"] == a["mnth"]) & b["vendorid"].eqNullSafe(a["vendorid"])
-    ab = b.join(a, cond_ab, "full_outer").select(
-        F.coalesce(b["mnth"], a["mnth"]).alias("mnth"),
-        F.coalesce(b["vendorid"], a["vendorid"]).alias("vendorid"),
-        F.coalesce(F.col("rows_before"), F.lit(0)).cast("bigint").alias("rows_before"),
-        F.coalesce(F.col("rows_after"), F.lit(0)).cast("bigint").alias("rows_after"),
-    )
-    cond_r = (ab["mnth"] == r["mnth"]) & ab["vendorid"].eqNullSafe(r["vendorid"])
-    return (
-        ab.join(r, cond_r, "left")
-        .select(ab["mnth"], ab["vendorid"], "rows_before", "rows_after",
-                F.coalesce(F.col("replaced"), F.lit(False)).alias("replaced"))
-        .orderBy("mnth", "vendorid")
+    counts = clean.withColumn("resent", F.lit(False)).unionByName(resend_clean.withColumn("resent", F.lit(True)))
+    rows = counts.groupBy(*PARTITION_COLUMNS).agg(
+        F.count_if(~F.col("resent")).alias("rows_before"), F.count_if(F.col("resent")).alias("resent")
     )
+    replaced = F.col("resent") > 0
+    return rows.select(
+        *PARTITION_COLUMNS,
+        "rows_before",
+        F.when(replaced, F.col("resent")).otherwise(F.col("rows_before")).alias("rows_after"),
+        replaced.alias("replaced"),
+    ).orderBy(*PARTITION_COLUMNS)

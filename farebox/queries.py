@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import analysis, audit, cleaning, files, ingest, loading, study
 from farebox.sources import read_table
+from farebox.sources.tables import table_path
 from farebox.sources.warehouse import Warehouse
-from farebox.sources.workspace import join_path, stream_checkpoint, study_root
-from farebox.schema import CLEAN_SCHEMA
+from farebox.sources.workspace import join_path, stream_checkpoint, study_database, study_root
+from farebox.schema import CLEAN_SCHEMA, TRIP_COLUMNS
 from farebox.streaming import aggregates, clean_load, deliveries
 from farebox.streaming.sources import stream_table
 
@@ -331,13 +332,13 @@ RELOAD_TABLE = "clean_trips_reloaded"
 
 def study_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The study's tables for this input folder, under the session's warehouse."""
-    return Warehouse(spark, study_root(spark, source_dir))
+    return Warehouse(spark, study_root(spark, source_dir), study_database(source_dir))
 
 
 def clean_and_load_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the raw trips into the partitioned ORC table (dynamic partition overwrite) and return the table."""
+    """Clean the raw trips into the partitioned ORC table, unless it is up to date, and return the table."""
     wh = study_warehouse(spark, source_dir)
-    return loading.load_clean_table(wh, raw_trips(spark, source_dir))
+    return loading.current_clean_table(wh, raw_trips(spark, source_dir), table_path(source_dir, "trips"))
 
 
 def clean_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -346,9 +347,9 @@ def clean_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_slice_read(spark: SparkSession, source_dir: str, mnth: int = 12, vendorid: int | None = 2) -> DataFrame:
-    """Load the clean table and read one month-vendor partition of it (default December, vendor 2)."""
+    """Load the clean table, unless it is up to date, and read one month-vendor partition of it (default December, vendor 2)."""
     wh = study_warehouse(spark, source_dir)
-    loading.load_clean_table(wh, raw_trips(spark, source_dir))
+    loading.current_clean_table(wh, raw_trips(spark, source_dir), table_path(source_dir, "trips"))
     return loading.read_slice(wh, mnth, vendorid)
 
 
@@ -361,16 +362,14 @@ def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def reload_resent_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the clean table from trips, then replace the month-vendor partitions the re-sent batch fills."""
     wh = study_warehouse(spark, source_dir)
-    loading.load_clean_table(wh, raw_trips(spark, source_dir), RELOAD_TABLE)
+    loading.load_clean_table(wh, raw_trips(spark, source_dir), RELOAD_TABLE, keep_others=False)
     return loading.reload_slices(wh, read_table(spark, source_dir, "trip_resend"), RELOAD_TABLE)
 
 
 def reload_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month-vendor partition: clean rows before and after the reload, and whether it was replaced."""
-    before = clean_trips(spark, source_dir)
-    after = reload_resent_trips(spark, source_dir)
     resend = cleaning.clean_trips(read_table(spark, source_dir, "trip_resend"))
-    return loading.reload_impact(before, after, resend)
+    return loading.reload_impact(clean_trips(spark, source_dir), resend)
 
 
 # ---------------------------------------------------------- delivered files
@@ -428,36 +427,36 @@ def stream_audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the per-vendor audit counts current while raw trips stream in."""
     out, ck = _stream_paths(spark, source_dir, "audit_counts")
     aggregates.start_audit_counts(stream_table(spark, source_dir, "trips"), out, ck).awaitTermination()
-    return spark.read.parquet(out)
+    return aggregates.current_result(spark, out)
 
 
 def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep hourly counts and fare sums of clean trips current while trips stream in out of order."""
     out, ck = _stream_paths(spark, source_dir, "hourly_pickups")
     aggregates.start_hourly_pickups(stream_table(spark, source_dir, "trips"), out, ck).awaitTermination()
-    return spark.read.parquet(out).orderBy("hour_start")
+    return aggregates.current_result(spark, out).orderBy("hour_start")
 
 
 def stream_ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream delivered files into the raw trip table, a newer delivery replacing a file's rows."""
     out, ck = _stream_paths(spark, source_dir, "raw_from_files")
-    table = deliveries.raw_trip_table(out)
-    table.start(stream_table(spark, source_dir, "trip_lines"), ck).awaitTermination()
-    return deliveries.ingested_trips(spark, table)
+    deliveries.start_delivery_load(stream_table(spark, source_dir, "trip_lines"), out, ck).awaitTermination()
+    return deliveries.current_rows(spark, out).select(*TRIP_COLUMNS)
 
 
 def stream_late_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream delivered files and count trips delivered on time and late per month and vendor."""
     out, ck = _stream_paths(spark, source_dir, "late_deliveries")
-    table = deliveries.lateness_table(out)
-    table.start(stream_table(spark, source_dir, "trip_lines"), ck).awaitTermination()
-    return deliveries.lateness_totals(spark, table)
+    lines = stream_table(spark, source_dir, "trip_lines")
+    deliveries.start_delivery_load(lines, out, ck, columns=deliveries.LATENESS_COLUMNS).awaitTermination()
+    return deliveries.lateness_totals(spark, out)
 
 
 def trip_study_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest, audit, cleaning load and the fourteen analyses, in order; one row per step."""
     wh = study_warehouse(spark, source_dir)
-    return study.run_study(spark, wh, raw_trips(spark, source_dir), trip_lines(spark, source_dir))
+    trips, lines = raw_trips(spark, source_dir), trip_lines(spark, source_dir)
+    return study.run_study(spark, wh, trips, lines, trips_path=table_path(source_dir, "trips"))
 
 
 def fare_per_mile_by_rate_code(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 Skipping a file's leading lines needs line numbers per *file*, but Spark
 splits large files across tasks. Lines are numbered without moving them:
 
-1. every line gets ``monotonically_increasing_id()`` inside its scan task,
-   where the lines of one split are consecutive;
+1. the lines are scanned once and stored with the
+   ``monotonically_increasing_id()`` of their scan task, in which the lines of
+   one split are consecutive; later steps read this copy, so they agree even if
+   files would be split differently by then;
 2. a small aggregate gives, per (file, split), its line count and first id;
 3. a window over those few rows gives each split's offset within its file;
 4. the offsets are joined back (size-checked broadcast) and
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import join_small
 from farebox.plans.files import parse_trip_lines
+from farebox.sources.workspace import ensure_checkpoint_dir
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -35,6 +38,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         F.monotonically_increasing_id().alias("__id"),
     )
+    ensure_checkpoint_dir(spark)
+    scanned = scanned.checkpoint()
     splits = scanned.groupBy("file_name", "__block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first")
     )

@@ -7,8 +7,9 @@ slice, never touches other partitions and never doubles rows: Spark stages
 the new files and swaps whole partition folders at job commit, and failed
 tasks are retried under the output committer.
 
-The write itself is map-only: each task sorts its rows by partition values
-and writes at most one file per partition value, with no shuffle.
+Rows are first shuffled by the partition columns, and adaptive execution
+splits large partitions, so the number of files follows the size of the data
+and not the number of tasks that read it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from farebox.sources.workspace import join_path
 
 DEFAULT_DATABASE = "trip_study"
+MADE_FROM = "made_from"
 
 
 def ddl_columns(schema: T.StructType) -> str:
@@ -110,22 +112,21 @@ class Warehouse:
         return fs.makeQualified(jvm_path).toString()
 
     def overwrite_partitions(
-        self, df: DataFrame, table: str, partition_cols: Sequence[str], *, rebalance: bool = False
+        self, df: DataFrame, table: str, partition_cols: Sequence[str], *, rebalance: bool = True, keep_others: bool = True
     ) -> str:
         """Write ``df`` by path, replacing only the partitions it holds, then register the table.
 
-        By default the write is map-side: every scan task writes at most one
-        file per partition value and nothing is shuffled (raise
-        ``spark.sql.files.maxPartitionBytes`` for fewer, larger files). With
-        ``rebalance`` the rows are first shuffled by the partition columns and
-        adaptive execution splits large partitions into advisory-size files,
-        trading one shuffle for evenly sized output.
+        Without ``keep_others`` the partitions that ``df`` doesn't hold go too.
+        By default the rows are shuffled by the partition columns into files of
+        even size. Without ``rebalance`` nothing is shuffled, and every scan task
+        writes a file for each partition that it meets.
         """
+        self._unmark(table)
         if rebalance:
             df = df.hint("rebalance", *partition_cols)
         (
             df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
             .option("compression", self.compression)
             .partitionBy(*partition_cols)
             .format(self.fmt)
@@ -133,7 +134,7 @@ class Warehouse:
         )
         return self.register(table, df.schema, partition_cols)
 
-    def insert_partitions(self, df: DataFrame, table: str) -> str:
+    def insert_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str]) -> str:
         """Insert into the registered table by name, replacing only the partitions ``df`` holds.
 
         ``insertInto`` ignores the writer's overwrite-mode option, so the
@@ -141,6 +142,8 @@ class Warehouse:
         are matched by position, so ``df`` must be in the table's column order.
         """
         name = self.name(table)
+        self._unmark(table)
+        df = df.hint("rebalance", *partition_cols)
         with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             df.write.insertInto(name, overwrite=True)
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
@@ -152,6 +155,29 @@ class Warehouse:
         df.write.mode("overwrite").option("compression", self.compression).format(fmt).save(self.path(table))
         return self.register(table, df.schema, (), fmt=fmt)
 
+    def state_of(self, path: str) -> str:
+        """Size, number of files and last change of the files at ``path``, to tell whether they are still the same."""
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        held = fs.getContentSummary(jvm_path)
+        return f"{self._qualified(path)} {held.getLength()} {held.getFileCount()} {fs.getFileStatus(jvm_path).getModificationTime()}"
+
+    def made_from(self, table: str) -> str | None:
+        """The state of the input that the table was marked with, if any."""
+        if not self.exists(table):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").where(F.col("key") == MADE_FROM).collect()
+        return rows[0]["value"] if rows else None
+
+    def mark(self, table: str, state: str) -> None:
+        """Note the state of the input that the table was made from."""
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{MADE_FROM}' = '{state}')")
+
+    def _unmark(self, table: str) -> None:
+        """Before a table's files change, it no longer counts as made from any input."""
+        if self.made_from(table):
+            self.mark(table, "")
+
     def table(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")
 

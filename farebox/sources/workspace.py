@@ -26,19 +26,21 @@ def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder; set under the warehouse only when the cluster names none.
+def lasting_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder that every application over this warehouse finds again.
 
-    The configured ``spark.checkpoint.dir`` comes first because it is stable
-    across applications (streaming checkpoints must outlive a restart), while
-    the context's own folder gets a fresh sub-folder per application.
+    It is the cluster's ``spark.checkpoint.dir``, or a folder of the warehouse
+    when the cluster names none. The context's own checkpoint folder changes
+    with every application, so nothing that outlives one is kept there.
     """
+    return spark.conf.get("spark.checkpoint.dir", None) or join_path(warehouse_dir(spark), "_checkpoints")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the lasting folder when the context has none."""
     sc = spark.sparkContext
-    current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not current:
-        current = join_path(warehouse_dir(spark), "_checkpoints")
-        sc.setCheckpointDir(current)
-    return current
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(lasting_checkpoint_dir(spark))
 
 
 def input_tag(source_dir: str) -> str:
@@ -48,6 +50,11 @@ def input_tag(source_dir: str) -> str:
     return f"{base}-{hashlib.sha1(full.encode()).hexdigest()[:10]}"
 
 
+def study_database(source_dir: str) -> str:
+    """Catalog database of the study's tables for the input folder ``source_dir``."""
+    return "trip_study_" + re.sub(r"[^A-Za-z0-9]", "_", input_tag(source_dir)).lower()
+
+
 def study_root(spark: SparkSession, source_dir: str) -> str:
     """Folder holding the study's tables for the input folder ``source_dir``."""
     return join_path(warehouse_dir(spark), "farebox_study", input_tag(source_dir))
@@ -61,4 +68,4 @@ def stream_checkpoint(spark: SparkSession, source_dir: str, job: str, output: st
     from the beginning instead of skipping input already counted elsewhere.
     """
     sink = hashlib.sha1(output.encode()).hexdigest()[:10]
-    return join_path(checkpoint_dir(spark), "farebox_streams", input_tag(source_dir), f"{job}-{sink}")
+    return join_path(lasting_checkpoint_dir(spark), "farebox_streams", input_tag(source_dir), f"{job}-{sink}")

@@ -2,9 +2,9 @@
 
 Both keep their state in the checkpoint and run in complete mode: the state
 holds one row per key (per vendor, per pickup hour of the study period), and
-each micro-batch rewrites the small result table with the full current
-answer. A replayed batch rewrites the same answer, so the sink is exactly
-once. No watermark is set, so rows that arrive days late still update their
+each micro-batch stores the full current answer as one file of its own.
+Readers take the answer of the latest batch, so there is one at any time. A
+replayed batch replaces its own answer, so the sink is exactly once. No watermark is set, so rows that arrive days late still update their
 window instead of being dropped; the state stays bounded because cleaned
 pickups all fall inside the study period.
 """
@@ -13,21 +13,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.plans.checks import DEFAULT, PICKUP, StudyParams, audit_checks
 from farebox.plans.cleaning import clean_trips
+from farebox.sources.workspace import join_path
 
 
-def _overwrite_each_batch(path: str, finish: Callable[[DataFrame], DataFrame], fmt: str):
+BATCH = "batch"
+
+
+def _store_each_batch(path: str, finish: Callable[[DataFrame], DataFrame], fmt: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").format(fmt).save(path)
+        finish(batch).coalesce(1).write.mode("overwrite").format(fmt).save(join_path(path, f"{BATCH}={batch_id}"))
 
     return write
 
 
+def current_result(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The answer that the latest finished batch stored under ``path``."""
+    answers = spark.read.format(fmt).load(path)
+    latest = answers.agg(F.max(BATCH)).first()[0]
+    return answers.where(F.col(BATCH) == latest).drop(BATCH)
+
+
 def audit_state(raw_stream: DataFrame, params: StudyParams = DEFAULT) -> DataFrame:
     """Per vendor: rows and the number of rows failing each audit check (wide form)."""
     checks = audit_checks(params)
@@ -56,7 +67,7 @@ def start_audit_counts(
         audit_state(raw_stream, params)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(result_path, lambda b: audit_long(b, params), fmt))
+        .foreachBatch(_store_each_batch(result_path, lambda b: audit_long(b, params), fmt))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -82,7 +93,7 @@ def start_hourly_pickups(
         hourly_state(raw_stream, params)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(result_path, finish, fmt))
+        .foreachBatch(_store_each_batch(result_path, finish, fmt))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -1,132 +1,75 @@
 """Tables fed by delivered files, where a newer delivery of a file replaces the older one's rows.
 
-The stream's unit is a delivery: all lines of one ``(file_name,
-delivered_at)``, landing together in one source file. Each micro-batch:
-
-1. finds, per file name in the batch, its latest delivery in the batch;
-2. looks up which delivery the table currently holds for those names (the
-   one small record row stored per file, semi-joined to the batch's names);
-3. for names whose batch delivery is the same or newer, rewrites exactly
-   those files' partitions (dynamic partition overwrite on ``source_file``).
-
-Every stored file carries a delivery record (``record = 0``), so a newer
-delivery with no data lines still replaces the old rows, and the table
-itself is the ledger of what it holds. Replaying a batch after a failure
-rewrites the same partitions with the same rows, so the result does not
-depend on batching, stops or restarts. Deliveries of one file never share a
-partition with another file, and one huge file is written by many tasks.
+The table is append-only: the exactly-once file sink adds every delivered line
+with its file, its delivery time and its parsed columns, and no batch reads
+what is stored. Which delivery of a file counts is decided when the table is
+read. So a delivery can be spread over any number of micro-batches, and
+deliveries can arrive in any order. Leading and empty lines are stored too,
+marked as no data, so a newer delivery without data still replaces the older.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from farebox.operators.joins import join_small
 from farebox.plans.checks import DEFAULT, PICKUP, StudyParams
-from farebox.plans.files import data_lines, latest_deliveries, parsed_columns
-from farebox.schema import TRIP_COLUMNS
-from farebox.sources.workspace import checkpoint_dir
+from farebox.plans.files import latest_lines, parsed_columns, split_lines
+from farebox.schema import TRIP_COLUMNS, TRIP_TYPES
 
-SOURCE = "source_file"
+#: What lateness counts need of every trip.
+LATENESS_COLUMNS = (PICKUP, "vendorid")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def delivered_schema(columns: Sequence[str] = TRIP_COLUMNS) -> StructType:
+    own = [("file_name", StringType()), ("delivered_at", TimestampNTZType()), ("line_no", LongType()), ("is_data", BooleanType())]
+    return StructType([StructField(name, kind) for name, kind in [*own, *((c, TRIP_TYPES[c]) for c in columns)]])
 
 
-class DeliveryTable:
-    """A table of rows derived from delivered files, one partition per file name.
+def delivered_rows(lines: DataFrame, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Every line with the given trip columns; ``is_data`` is false for leading and empty lines."""
+    parsed = dict(zip(TRIP_COLUMNS, parsed_columns()))
+    return split_lines(lines).select("file_name", "delivered_at", "line_no", "is_data", *(parsed[c] for c in columns))
+
+
+def start_delivery_load(
+    line_stream: DataFrame, table_path: str, checkpoint: str, *, columns: Sequence[str] = TRIP_COLUMNS, available_now: bool = True
+) -> StreamingQuery:
+    """Append delivered lines to the table at ``table_path`` as they arrive."""
+    writer = (
+        delivered_rows(line_stream, columns)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(table_path)
 
-    ``derive`` turns the data lines of the deliveries to store (the layout of
-    ``farebox.plans.files.data_lines``) into rows that keep ``file_name`` and
-    ``delivered_at``.
-    """
 
-    def __init__(self, path: str, derive: Callable[[DataFrame], DataFrame], fmt: str = "parquet"):
-        self.path = path
-        self.derive = derive
-        self.fmt = fmt
-
-    def held(self, spark: SparkSession, names: DataFrame) -> DataFrame:
-        """Delivery currently stored for each file name in ``names`` (one record row per stored file)."""
-        if not _path_exists(spark, self.path):
-            return spark.createDataFrame([], "file_name string, held_at timestamp_ntz")
-        table = spark.read.format(self.fmt).load(self.path)
-        records = table.where(F.col("record") == 0).select(
-            F.col(SOURCE).alias("file_name"), F.col("delivered_at").alias("held_at")
-        )
-        return join_small(records, names.select("file_name"), "file_name", "left_semi")
-
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            # One row per delivery in the batch, stored once; the decision below stays in Spark.
-            checkpoint_dir(spark)
-            newest = latest_deliveries(batch).select("file_name", "delivered_at").checkpoint(eager=True)
-            held = self.held(spark, newest)
-            keep = (
-                newest.join(held, "file_name", "left")
-                .where(F.col("held_at").isNull() | (F.col("delivered_at") >= F.col("held_at")))
-                .select("file_name", "delivered_at")
-                .checkpoint(eager=True)
-            )
-            if keep.isEmpty():
-                return
-            lines = join_small(batch, keep, ["file_name", "delivered_at"], "left_semi")
-            data = self.derive(data_lines(lines)).withColumn("record", F.lit(1))
-            records = keep.withColumn("record", F.lit(0))
-            out = data.unionByName(records, allowMissingColumns=True).withColumn(SOURCE, F.col("file_name"))
-            (
-                out.drop("file_name")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(SOURCE)
-                .format(self.fmt)
-                .save(self.path)
-            )
-        finally:
-            batch.unpersist()
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """The stored data rows (delivery records left out)."""
-        return spark.read.format(self.fmt).load(self.path).where(F.col("record") == 1)
-
-    def start(self, line_stream: DataFrame, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-        writer = line_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.apply)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-
-def parsed_rows(lines: DataFrame) -> DataFrame:
-    """Typed trip rows of data lines, keeping their file, delivery time and line number."""
-    return lines.select("file_name", "delivered_at", "line_no", *parsed_columns())
-
-
-def raw_trip_table(path: str, fmt: str = "parquet") -> DeliveryTable:
-    """The raw trip table fed by delivered files."""
-    return DeliveryTable(path, parsed_rows, fmt)
-
-
-def ingested_trips(spark: SparkSession, table: DeliveryTable) -> DataFrame:
-    """The 17 trip columns of every stored data line."""
-    return table.rows(spark).select(*TRIP_COLUMNS)
-
-
-def lateness_rows(lines: DataFrame, params: StudyParams = DEFAULT, grace_days: int = 7) -> DataFrame:
-    """Per file delivery, month and vendor: trips delivered on time and late.
+def current_rows(spark: SparkSession, table_path: str, columns: Sequence[str] = TRIP_COLUMNS) -> DataFrame:
+    """Stored data rows of each file's latest delivery."""
+    stored = spark.read.schema(delivered_schema(columns)).parquet(table_path)
+    return latest_lines(stored).where("is_data")
+
+
+def lateness_totals(
+    spark: SparkSession, table_path: str, params: StudyParams = DEFAULT, grace_days: int = 7
+) -> DataFrame:
+    """On-time and late trips per month and vendor over each file's latest delivery.
 
     A trip is late when its delivery arrives more than ``grace_days`` after the
     first instant of the month following its pickup month. Only pickups inside
     the study period count. Event time is the pickup; arrival time is the delivery.
     """
-    parsed = parsed_rows(lines)
+    return lateness(current_rows(spark, table_path, LATENESS_COLUMNS), params, grace_days)
+
+
+def lateness(rows: DataFrame, params: StudyParams = DEFAULT, grace_days: int = 7) -> DataFrame:
+    """On-time and late trips per month and vendor of rows with a pickup, a vendor and a delivery time."""
     pickup = F.col(PICKUP)
     in_period = (pickup >= F.lit(params.period_start).cast("timestamp_ntz")) & (
         pickup < F.lit(params.period_end).cast("timestamp_ntz")
@@ -134,21 +77,8 @@ def lateness_rows(lines: DataFrame, params: StudyParams = DEFAULT, grace_days: i
     deadline = F.date_add(F.add_months(F.trunc(pickup, "month"), 1), grace_days).cast("timestamp_ntz")
     late = F.col("delivered_at") > deadline
     return (
-        parsed.where(in_period)
-        .groupBy("file_name", "delivered_at", F.month(pickup).alias("mnth"), "vendorid")
+        rows.where(in_period)
+        .groupBy(F.month(pickup).alias("mnth"), "vendorid")
         .agg(F.count_if(~late).alias("on_time_rows"), F.count_if(late).alias("late_rows"))
-    )
-
-
-def lateness_table(path: str, params: StudyParams = DEFAULT, fmt: str = "parquet") -> DeliveryTable:
-    return DeliveryTable(path, lambda lines: lateness_rows(lines, params), fmt)
-
-
-def lateness_totals(spark: SparkSession, table: DeliveryTable) -> DataFrame:
-    """On-time and late trips per month and vendor over the files currently held."""
-    return (
-        table.rows(spark)
-        .groupBy("mnth", "vendorid")
-        .agg(F.sum("on_time_rows").cast("bigint").alias("on_time_rows"), F.sum("late_rows").cast("bigint").alias("late_rows"))
         .orderBy("mnth", "vendorid")
     )

@@ -12,10 +12,11 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` that land in ``folder``.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` are picked up as they
-    appear; each is read once, in arrival order, with the declared schema.
+    Files named ``<name>*.parquet``, and all files in folders of such a name,
+    are picked up as they appear; each is read once, in arrival order, with the
+    declared schema.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -1,11 +1,10 @@
-"""Duplicate finding by row hash against a brute-force count of identical rows."""
+"""Duplicate finding against a brute-force count of identical rows."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
 
-import pytest
 from pyspark.sql import types as T
 
 from farebox.operators import duplicate_groups
@@ -48,10 +47,9 @@ def result(df):
     return sorted(((tuple(_key(v) for v in r[:4]), r[4]) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("bound", [64 * 1024 * 1024, 0], ids=["broadcast", "direct"])
-def test_duplicates_match_brute_force(spark, bound):
+def test_duplicates_match_brute_force(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).repartition(4)
-    got = duplicate_groups(df, ["k", "x", "s", "t"], "copies", max_broadcast_bytes=bound)
+    got = duplicate_groups(df, ["k", "x", "s", "t"], "copies")
     assert got.columns == ["k", "x", "s", "t", "copies"]
     assert result(got) == brute_force(ROWS)
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from farebox.plans import files
 from farebox.schema import LINE_SCHEMA, TRIP_COLUMNS
+from farebox.plans.ingest import ingest_files
 from farebox.sources.delimited import read_lines, read_trip_csv
+from farebox.sources.warehouse import Warehouse
 
 HEADER = "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID," \
          "store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount," \
@@ -122,3 +124,30 @@ def test_text_file_header_only_layouts(spark, scratch):
     _write_text(folder, "x.csv", [HEADER, GOOD, GOOD])
     assert read_trip_csv(spark, folder, 2).count() == 1
     assert read_trip_csv(spark, folder, 1).count() == 2
+
+
+def test_line_numbers_hold_when_files_are_split_differently(spark, scratch):
+    folder = os.path.join(scratch, "resplit")
+    for k in range(3):
+        _write_text(folder, f"part{k}.csv", [HEADER, ""] + [GOOD] * 2000)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    numbered = read_lines(spark, folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        assert numbered.agg(F.min("line_no"), F.max("line_no"), F.count("*")).first() == (1, 2002, 6006)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_a_field_with_a_carriage_return_does_not_parse(spark):
+    df = lines_df(spark, delivery("a.csv", T1, [HEADER, "", GOOD + "\r\r"]))
+    assert files.parse_trip_lines(df).first()["total_amount"] is None
+    assert files.malformed_lines(df).first()["reason"] == "bad_value"
+
+
+def test_ingest_reports_unexpected_headers_before_loading(spark, scratch):
+    rows = delivery("ok.csv", T1, [HEADER, "", GOOD]) + delivery("bad.csv", T1, ["a,b", "", GOOD])
+    wh = Warehouse(spark, os.path.join(scratch, "wh_headers"), database="headers_db")
+    report = ingest_files(wh, lines_df(spark, rows))
+    assert [(r.file_name, r.n_fields) for r in report.bad_headers] == [("bad.csv", 2)]
+    assert report.rows == len(report.preview) == 2

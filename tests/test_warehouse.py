@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from farebox import queries
 from farebox.plans.cleaning import clean_trips
 from farebox.plans.loading import load_clean_table, read_slice, reload_slices
 from farebox.sources import read_table
@@ -67,7 +68,45 @@ def test_slice_read_prunes_partitions(spark, scratch, raw):
     assert read_slice(wh, 7, 9).count() == 0
 
 
-def test_rebalanced_load_keeps_every_row(spark, scratch, raw):
-    wh = Warehouse(spark, os.path.join(scratch, "wh_rebalance"), database="rebalance_db")
-    table = load_clean_table(wh, raw, rebalance=True)
+@pytest.mark.parametrize("rebalance", [True, False])
+def test_files_follow_the_data_not_the_tasks(spark, scratch, raw, rebalance):
+    wh = Warehouse(spark, os.path.join(scratch, f"wh_rebalance_{rebalance}"), database=f"rebalance_db_{int(rebalance)}")
+    table = load_clean_table(wh, raw.repartition(12), rebalance=rebalance)
     assert counts(table) == counts(clean_trips(raw))
+    files = glob.glob(os.path.join(wh.path("clean_trips"), "mnth=*", "vendorid=*", "*.orc"))
+    assert (len(files) == len(counts(table))) == rebalance
+
+
+def copy_of(spark, source, folder, condition="true"):
+    for name in ("trips", "trip_resend"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).where(condition).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_inputs_have_tables_of_their_own(spark, raw):
+    first = queries.clean_and_load_trips(spark, data_dir("sf0.001"))
+    before = first.count()
+    assert queries.clean_and_load_trips(spark, data_dir("odd")).count() != before
+    assert first.count() == before == clean_trips(raw).count()
+
+
+def test_a_reload_starts_from_a_clean_base(spark, scratch):
+    """A second, different re-send leaves nothing of the first."""
+    folder = copy_of(spark, data_dir("sf0.001"), os.path.join(scratch, "resends"))
+    queries.reload_resent_trips(spark, folder).count()
+    copy_of(spark, data_dir("sf0.001"), folder, "vendorid = 2")
+    after = counts(queries.reload_resent_trips(spark, folder))
+    told = {(r.mnth, r.vendorid): r for r in queries.reload_impact(spark, folder).collect()}
+    assert after == {key: r.rows_after for key, r in told.items()}
+    assert all(r.replaced or r.rows_before == r.rows_after for r in told.values())
+
+
+def test_an_unchanged_table_is_written_once(spark, scratch):
+    folder = copy_of(spark, data_dir("sf0.001"), os.path.join(scratch, "slices"))
+    first = queries.clean_slice_read(spark, folder)
+    files = first.inputFiles()
+    queries.clean_and_load_trips(spark, folder)
+    assert queries.clean_slice_read(spark, folder).inputFiles() == files
+    assert first.count() > 0
+    copy_of(spark, data_dir("sf0.001"), folder, "passenger_count = 1")
+    assert {r.passenger_count for r in queries.clean_slice_read(spark, folder).collect()} == {1}
