@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from farebox.llm.pretokens import pieces, split
 #: Rows taken together; their texts and ids are in memory at once.
 ROWS = 128
 #: Pre-tokens whose ids a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 
 #: What this process remembers, by vocabulary; tasks that follow in the same worker go on with it.
 _REMEMBERED: dict[int, dict] = {}
@@ -92,7 +91,7 @@ class ByteBpe:
         self.tokens = list(tokens)
         self.ranks = {token: i for i, token in enumerate(self.tokens)}
         self.whole = PerfectHash(self.tokens)
-        self._seen: dict[str, tuple[int, ...]] = remembered(self.tokens)
+        self._seen: dict[str, bytes] = remembered(self.tokens)  # ids as packed 32-bit numbers
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_seen": None}
@@ -134,9 +133,10 @@ class ByteBpe:
             self._seen.clear()
         new = [w for w in set(words) if w not in self._seen]
         keys = [w.encode() for w in new]
-        found = self.whole.candidates(keys).tolist() if keys else []
-        tokens, merged = self.tokens, self.merged
-        self._seen.update(zip(new, [(i,) if tokens[i] == k else merged(k) for k, i in zip(keys, found)]))
+        found = self.whole.candidates(keys).astype(np.int32) if keys else np.zeros(0, np.int32)
+        tokens, packed = self.tokens, found.tobytes()
+        for at, (word, key, i) in enumerate(zip(new, keys, found.tolist())):
+            self._seen[word] = packed[4 * at : 4 * at + 4] if tokens[i] == key else np.array(self.merged(key), np.int32).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``; strings that look like special tokens are ordinary text."""
@@ -144,11 +144,11 @@ class ByteBpe:
         for piece in pieces(text):
             words = split(piece)
             try:
-                out.append(np.fromiter(chain.from_iterable(map(self._seen.__getitem__, words)), np.int32))
+                out.append(b"".join(map(self._seen.__getitem__, words)))
             except KeyError:
                 self._learn(words)
-                out.append(np.fromiter(chain.from_iterable(map(self._seen.__getitem__, words)), np.int32))
-        return np.concatenate(out)
+                out.append(b"".join(map(self._seen.__getitem__, words)))
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

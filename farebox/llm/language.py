@@ -193,7 +193,8 @@ def identify_language(docs: DataFrame, network: LanguageNetwork | None, *, text_
     schema = StructType([*docs.schema.fields, StructField(own[0], StringType()), StructField(own[1], DoubleType())])
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[bytes, np.ndarray] = {}
+        seen: dict[bytes, int] = {}  # word to row of pooled
+        pooled = np.zeros((0, len(network.languages) if network else 1))
         for batch in slices(batches):
             found: list[tuple[str, float]] = []
             texts = [t if network and t and any(map(str.isalpha, t)) else None for t in batch.column(text_col).to_pylist()]
@@ -201,12 +202,15 @@ def identify_language(docs: DataFrame, network: LanguageNetwork | None, *, text_
             if len(seen) > REMEMBERED:
                 seen.clear()
             if new := list({w for words in split_up for w in words if w not in seen}):
-                seen.update(zip(new, network.pooled(new)))
+                if len(seen) + len(new) > len(pooled):
+                    pooled = np.concatenate([pooled[: len(seen)], np.zeros((len(new) + len(seen), pooled.shape[1]))])
+                pooled[len(seen) : len(seen) + len(new)] = network.pooled(new)
+                seen.update(zip(new, range(len(seen), len(seen) + len(new))))
             for words in split_up:
                 if not words:
                     found.append((UNKNOWN, 0.0))
                     continue
-                total = np.array(list(map(seen.__getitem__, words))).sum(axis=0)
+                total = pooled[np.fromiter(map(seen.__getitem__, words), np.int64, len(words))].sum(axis=0)
                 best = int(total.argmax())
                 found.append((network.languages[best], min(1.0, float(total[best] / total.sum()))))
             langs, scores = zip(*found)
