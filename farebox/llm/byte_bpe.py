@@ -16,17 +16,9 @@ from farebox.llm.pretokens import pieces, split
 
 #: Rows taken together; their texts and ids are in memory at once.
 ROWS = 128
-#: Pre-tokens whose ids a worker remembers before it starts afresh.
+#: Pre-tokens whose ids a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
-#: What this process remembers, by vocabulary; tasks that follow in the same worker go on with it.
-_REMEMBERED: dict[int, dict] = {}
-
-
-def remembered(vocabulary: Sequence) -> dict:
-    """The memory of this process for results that depend on ``vocabulary`` alone."""
-    return _REMEMBERED.setdefault(xxhash.xxh64_intdigest(repr(vocabulary)), {})
-
 
 def read_ranks(path: str) -> list[bytes]:
     """The byte strings of a rank file (base64 and rank on each line), in order of rank."""
@@ -91,13 +83,10 @@ class ByteBpe:
         self.tokens = list(tokens)
         self.ranks = {token: i for i, token in enumerate(self.tokens)}
         self.whole = PerfectHash(self.tokens)
-        self._seen: dict[str, bytes] = remembered(self.tokens)  # ids as packed 32-bit numbers
+        self._seen: dict[str, bytes] = {}  # ids as packed 32-bit numbers
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_seen": None}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__ = {**state, "_seen": remembered(state["tokens"])}
+        return {**self.__dict__, "_seen": {}}
 
     def merged(self, word: bytes) -> tuple[int, ...]:
         """Ids of a pre-token that is no token itself.

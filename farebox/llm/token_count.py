@@ -11,13 +11,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from farebox.llm.byte_bpe import remembered, slices
+from farebox.llm.byte_bpe import slices
 from farebox.llm.pretokens import pieces, split
 
 #: Pre-tokens whose counts a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 #: Bytes of pre-tokens that are merged together.
 MERGED_BYTES = 1 << 20
+#: What this process remembers, by tokenizer; tasks that follow in the same worker go on with it.
+_REMEMBERED: dict[str, dict[str, int]] = {}
 NONE = np.int32(np.iinfo(np.int32).max)
 
 
@@ -53,7 +55,7 @@ class TokenCounter:
         self.keys, self.rank = np.append(keys[order], np.iinfo(np.int64).max), np.append(order, 0).astype(np.int32)
         self.joined = pairs[:, 2].astype(np.int32)
         self.tables = xxhash.xxh64_hexdigest(self.keys.tobytes() + self.rank.tobytes())
-        self._seen: dict[str, int] = remembered(self.tables)
+        self._seen: dict[str, int] = _REMEMBERED.setdefault(self.tables, {})
 
     @classmethod
     def from_json(cls, text: str) -> TokenCounter:
@@ -68,7 +70,7 @@ class TokenCounter:
         return {**self.__dict__, "_seen": None}
 
     def __setstate__(self, state: dict) -> None:
-        self.__dict__ = {**state, "_seen": remembered(state["tables"])}
+        self.__dict__ = {**state, "_seen": _REMEMBERED.setdefault(state["tables"], {})}
 
     def surviving(self, words: Sequence[bytes]) -> np.ndarray:
         """Number of symbols that each of the given pre-tokens, none of them empty, keeps in the end."""
