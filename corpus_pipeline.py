@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, read_ranks
+from farebox.llm.byte_bpe import ByteBpe, encode_texts, read_ranks
 from farebox.llm.exact_copies import drop_copies
 from farebox.llm.language import UNKNOWN, identify_language, learn_languages
 from farebox.llm.mixing import take_copies
@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the bytes that they decode to."""
     bpe = ByteBpe(read_ranks(token_file("byte_bpe_50k.tiktoken")))
-    return decode_ids(encode_texts(docs, bpe), bpe)
+    return encode_texts(docs, bpe, decoded_col="decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -149,22 +149,25 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
-def encode_texts(docs: DataFrame, bpe: ByteBpe, *, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, bpe: ByteBpe, *, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
     """Replace the text of every document by its token ids, an array in column ``ids_col``.
 
-    Whole texts are encoded, a few rows at a time. Null and empty texts have
-    no ids. A column already named ``ids_col`` is replaced; all others stay.
+    With ``decoded_col``, the bytes that the ids stand for are added in the same
+    pass. Whole texts are encoded, a few rows at a time. Null and empty texts
+    have no ids. Columns already named like a result are replaced; all others stay.
     """
-    docs = docs.select(*(f"`{c}`" for c in docs.columns if c == text_col or c != ids_col))
+    docs = docs.select(*(f"`{c}`" for c in docs.columns if c == text_col or c not in (ids_col, decoded_col)))
     rest = [f for f in docs.schema.fields if f.name != text_col]
-    schema = StructType([*rest, StructField(ids_col, ArrayType(IntegerType(), False))])
+    decoded = [StructField(decoded_col, BinaryType())] if decoded_col else []
+    schema = StructType([*rest, StructField(ids_col, ArrayType(IntegerType(), False)), *decoded])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids = [bpe.encode(text or "") for text in batch.column(text_col).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), lists], names=schema.names)
+            told = [pa.array([bpe.decode(own.tolist()) for own in ids], pa.binary()) for _ in decoded]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in rest), lists, *told], names=schema.names)
 
     return docs.mapInArrow(encoded, schema)
 

@@ -42,6 +42,8 @@ def test_ids_and_bytes_agree_with_the_library(spark, ranks):
         text = own[r.doc_id] or ""
         assert r.ids == library.encode_ordinary(text), repr(text[:80])
         assert bytes(r.decoded) == text.encode()
+    both = encode_texts(documents(spark, own), bpe, decoded_col="decoded")
+    assert both.columns == found.columns and {r.doc_id: r for r in both.collect()} == {r.doc_id: r for r in found.collect()}
     assert encode_texts(documents(spark, own).limit(0), bpe).count() == 0
 
 
