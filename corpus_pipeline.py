@@ -16,8 +16,14 @@ from farebox.llm.storage import store
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language is found stay; null texts and those without a letter go."""
-    told = identify_language(docs, learn_languages(docs))
+    """Documents in which a language is found stay; null texts and those without a letter go.
+
+    Where no document tells its language there is nothing to learn from, and every text with a letter stays.
+    """
+    network = learn_languages(docs)
+    if network is None:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    told = identify_language(docs, network)
     return told.where(told["lang_pred"] != UNKNOWN).select(*(told[f"`{c}`"] for c in docs.columns))
 
 

@@ -40,3 +40,12 @@ def test_documents_to_token_ids(spark, tmp_path):
         assert bytes(r.decoded).decode() == texts[r.doc_id] and bpe.decode(r.ids) == r.decoded
     told = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted((r.doc_id, r.ids) for r in told.collect()) == sorted((r.doc_id, r.ids) for r in docs.collect())
+
+
+def test_without_any_language_every_text_with_a_letter_stays(spark, tmp_path):
+    docs = documents(spark, ["the street", "straße 1", "中文", "12 34", "", None, "\n\nx"], [None])
+    kept = corpus_pipeline.known_language(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 6]
+    labelled_without_words = documents(spark, ["the street", None, " "], [None, "en", "de"])
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, labelled_without_words, str(tmp_path)).collect()] == [0]
