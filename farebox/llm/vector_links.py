@@ -37,17 +37,24 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 class BinaryCodes:
     """Iterative quantisation: the rotation of the principal axes that loses least when only signs are kept."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 0) -> None:
-        """Alternate between the signs for a rotation and the best rotation for these signs."""
+    def __init__(self, sample: np.ndarray, seed: int = 0, min_cosine: float = 0.93) -> None:
+        """Alternate between the signs for a rotation and the best rotation for these signs.
+
+        Vectors with a cosine of at least ``min_cosine`` share one weight, and
+        the origin has the weight of one such group. So the mean lies on no
+        group, however large, and the signs within a group agree.
+        """
         sample = unit(sample)
-        self.mean = sample.mean(axis=0)
+        near = [(part @ sample.T >= min_cosine).sum(axis=1) for part in np.array_split(sample, 16)]
+        weights = 1 / np.maximum(np.concatenate(near), 1)[:, None]
+        self.mean = (weights * sample).sum(axis=0) / (weights.sum() + 1)
         centred = sample - self.mean
-        _, _, axes = np.linalg.svd(centred, full_matrices=False)
+        _, _, axes = np.linalg.svd(np.sqrt(weights) * centred, full_matrices=False)
         self.axes = axes[:CODE_BITS].T
         flat = centred @ self.axes
         rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(flat.shape[1], flat.shape[1])))
         for _ in range(ROTATION_STEPS):
-            left, _, right = np.linalg.svd(flat.T @ np.where(flat @ rotation >= 0, 1.0, -1.0))
+            left, _, right = np.linalg.svd((weights * flat).T @ np.where(flat @ rotation >= 0, 1.0, -1.0))
             rotation = left @ right
         self.axes = self.axes @ rotation
 
@@ -71,6 +78,14 @@ def _of_length(vectors: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def _distinct_sample(vectors: DataFrame) -> list[list[float]]:
+    """The distinct vectors with the lowest hashes. Only hashes are shuffled to find them."""
+    hashed = vectors.withColumn("hash", F.xxhash64("_vector"))
+    lowest = hashed.select("hash").distinct().orderBy("hash").limit(FITTED_VECTORS)
+    chosen = hashed.join(F.broadcast(lowest), "hash", "left_semi").distinct()
+    return [r["_vector"] for r in sorted(chosen.collect(), key=lambda r: r["hash"])]
+
+
 def link_vectors(
     vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", min_cosine: float = 0.93
 ) -> DataFrame:
@@ -92,10 +107,10 @@ def link_vectors(
     rows = vectors.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"), F.col(vector_col).alias("_vector"))
     fine = F.col("_label").isNotNull() & usable(F.col("_vector"))
     found = rows.where(~fine).select("_id", F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"))
-    sample = [r[0] for r in rows.where(fine).select("_vector").orderBy(F.xxhash64("_vector")).limit(FITTED_VECTORS).collect()]
+    sample = _distinct_sample(rows.where(fine).select("_vector"))
     if sample:
         (length, _), = Counter(map(len, sample)).most_common(1)
-        codes = BinaryCodes(np.array([v for v in sample if len(v) == length]))
+        codes = BinaryCodes(np.array([v for v in sample if len(v) == length]), min_cosine=min_cosine)
         found = found.unionByName(_linked(rows.where(fine), codes, min_cosine))
     return found.select(F.col("_id").alias(id_col), "n_links", "component_id", F.col("_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

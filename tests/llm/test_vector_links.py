@@ -5,7 +5,8 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from farebox.llm.vector_links import BinaryCodes, link_vectors, unit
+from farebox.llm.vector_links import FITTED_VECTORS, BinaryCodes, link_vectors, unit
+from pyspark.sql import functions as F
 
 from tests.llm.build import reached
 
@@ -40,6 +41,32 @@ def test_links_agree_with_all_pairs(spark):
     assert all(r.kept == (i == r.component_id) and r.component_id >= whole[i] for i, r in found.items())
 
 
+def variants(seed: int, number: int, dims: int = 64) -> np.ndarray:
+    """Points around one centre, nearly all within the limit of each other."""
+    rng = np.random.default_rng(seed)
+    return (rng.normal(size=dims) + 0.2 * rng.normal(size=(number, dims))).astype(np.float32)
+
+
+def test_variants_of_a_vector_with_many_copies_are_linked(spark):
+    around, copies = variants(3, 150), 3 * FITTED_VECTORS
+    rows = spark.createDataFrame([(i, v.tolist(), 0, "x") for i, v in enumerate(np.concatenate([around, clusters(4, 60, 5)]))], SCHEMA)
+    copied = spark.range(1000, 1000 + copies).crossJoin(F.broadcast(rows.where("vec_id = 0").drop("vec_id"))).withColumnRenamed("id", "vec_id")
+    found = link_vectors(rows.unionByName(copied)).where("vec_id between 1 and 149").collect()
+    units = unit(around[1:])
+    links = (units @ units.T >= 0.93).sum() - len(units)
+    assert links > 10_000
+    assert 0.95 * links <= sum(r.n_links % (copies + 1) for r in found) <= links  # without links to the copied vector
+    assert np.mean([r.n_links > copies for r in found]) > 0.95
+
+
+def test_codes_agree_within_a_group_that_fills_the_sample():
+    for others in (0, 1, 60):
+        around = variants(5, 2000)
+        codes = BinaryCodes(np.concatenate([around, clusters(6, others, 5)]))
+        parts = codes.encode(unit(around)).view(np.uint8).reshape(-1, 8)
+        assert (parts[:1000] == parts[1000:]).any(axis=1).mean() > 0.95
+
+
 def test_vectors_without_direction_or_label_link_with_nothing(spark):
     v, nan, inf = [1.0, 2.0], float("nan"), float("inf")
     odd = [None, [], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, 2.0, 3.0]]
