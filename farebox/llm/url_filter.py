@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -53,21 +54,29 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(named, words), lambda x: F.length(x) > 2))
 
 
-def mine_rules(
-    labelled: DataFrame, *, min_support: float = 0.005, min_confidence: float = 0.8, mined_tokens: int = 12
-) -> list[dict]:
+def mine_rules(labelled: DataFrame, *, min_support: float = 0.005, min_confidence: float = 0.8) -> list[dict]:
     """Mine token combinations that foretell a verdict.
 
     ``labelled`` has ``tokens`` and ``verdict``. A combination becomes a rule
     when at least ``min_support`` of the URLs hold it with the verdict and at
     least ``min_confidence`` of the URLs that hold it have the verdict; one that
-    only adds tokens to an equally sure rule is left out. For mining, a URL stands for its first
-    ``mined_tokens`` tokens. Both limits bound the number of rules whatever the
-    number of URLs: at most ``2 ** mined_tokens / min_support``.
+    only adds tokens to an equally sure rule is left out.
+
+    All tokens of a URL count. Those that the very same URLs hold, as the parts
+    of a long common path do, are mined as one and give a rule each, since a
+    combination of them is no surer than one alone. The work grows with the
+    combinations of frequent tokens that occur apart as well as together.
     """
-    baskets = labelled.select(F.concat(F.slice("tokens", 1, mined_tokens), F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
-    if baskets.isEmpty():
+    urls = labelled.count()
+    if not urls:
         return []
+    held = labelled.select(F.explode("tokens").alias("token"), F.xxhash64("tokens").cast("decimal(20,0)").alias("url"))
+    frequent = held.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("url").alias("urls")).where(F.col("n") >= min_support * urls)
+    together: dict[tuple, list[str]] = {}
+    for row in frequent.orderBy("token").collect():
+        together.setdefault((row.n, row.urls), []).append(row.token)
+    alike = {tokens[0]: tokens for tokens in together.values()}
+    baskets = labelled.select(F.concat(F.filter("tokens", lambda t: t.isin(*alike)), F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     mined = model.associationRules.where(F.element_at("consequent", 1).startswith("="))
     rows = mined.select(F.sort_array("antecedent").alias("tokens"), F.substring(F.element_at("consequent", 1), 2, 9).alias("verdict"), "confidence", "support").collect()
@@ -75,7 +84,7 @@ def mine_rules(
     for row in sorted(rows, key=lambda r: (len(r.tokens), r.tokens, r.verdict)):
         if not any(k["verdict"] == row.verdict and k["confidence"] >= row.confidence and set(k["tokens"]) <= set(row.tokens) for k in kept):
             kept.append(row.asDict())
-    return kept
+    return [rule | {"tokens": sorted(tokens)} for rule in kept for tokens in product(*(alike[t] for t in rule["tokens"]))]
 
 
 def mined_verdict(tokens: Column, rules: Sequence[dict]) -> Column:

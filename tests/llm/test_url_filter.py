@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 import pytest
 from farebox.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, mine_rules
 
@@ -49,6 +52,36 @@ def test_rules_keep_to_confidence_and_support(spark):
     assert found[0]["support"] == pytest.approx(11 / 20)
 
 
+def test_words_deep_in_a_path_count(spark):
+    deep = "/".join(f"level{i}" for i in range(30))
+    urls = [f"http://a{i}.com/de/{deep}/casino" for i in range(20)] + [f"http://a{i}.org/{deep}/story" for i in range(20)]
+    pages = spark.createDataFrame(enumerate([*urls, "http://x.net/casino", "http://x.net/story", "http://x.net/level3"]), "page_id long, url string")
+    told = {r.url: (r.verdict, r.verdict_by) for r in judge_urls(pages, RULES).collect()}
+    assert told["http://x.net/casino"] == (BLOCK, "mined")
+    assert told["http://x.net/story"] == (ALLOW, "mined")
+    assert told["http://x.net/level3"] == (ALLOW, "default")
+
+
+def test_rules_agree_with_counts_of_all_combinations(spark):
+    rng = random.Random(1)
+    rows = []
+    for _ in range(300):
+        tokens = [t for t in "abcde" if rng.random() < 0.5]
+        tokens += ["f", "g"] * ("a" in tokens and "b" in tokens)  # f and g always together
+        rows.append((tokens, BLOCK if len({"a", "c"} & set(tokens)) == 2 or rng.random() < 0.3 else ALLOW))
+    expected: list[tuple] = []
+    for n in range(1, 8):
+        for tokens in combinations("abcdefg", n):
+            verdicts = [v for own, v in rows if set(tokens) <= set(own)]
+            for verdict in (ALLOW, BLOCK):
+                sure = verdicts.count(verdict) / max(len(verdicts), 1)
+                if verdicts.count(verdict) >= 15 and sure >= 0.7 and not any(v == verdict and c >= sure and set(t) <= set(tokens) for t, v, c in expected):
+                    expected.append((tokens, verdict, sure))
+    found = mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), min_support=0.05, min_confidence=0.7)
+    assert len(expected) > 3 and any("f" in t for t, _, _ in expected)
+    assert sorted((tuple(r["tokens"]), r["verdict"], r["confidence"]) for r in found) == sorted(expected)
+
+
 def test_no_pages_and_no_labels(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(pages, RULES).count() == 0
