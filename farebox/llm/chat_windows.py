@@ -11,12 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.text import or_empty, word_count
+from farebox.llm.text import or_empty
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: The first character of a control string: <| , <s>, </s>, <<SYS>>, <</SYS>>, [INST], [/INST].
 CONTROL = r"(<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\]))"
 
+#: About a token each: a few letters, digits or signs, longer white space, and half of any character beyond ASCII.
+ASCII_PIECE = r"[A-Za-z]{1,3}|[0-9]{1,3}|[\x20\x09-\x0D]{2,16}|[\x00-\x08\x0E-\x1F!-/:-@\[-`{-\x7F]{1,2}"
+BEYOND_ASCII = r"[^\x00-\x7F]"
+
+
+def about_tokens(text: Column) -> Column:
+    """Roughly how many tokens a byte-level BPE needs, also for text without spaces."""
+    return (F.regexp_count(text, F.lit(ASCII_PIECE)) + 2 * F.regexp_count(text, F.lit(BEYOND_ASCII))).cast("long")
+
 
 def escaped(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), CONTROL, r"$1\\")
@@ -27,17 +36,19 @@ def unescaped(text: Column) -> Column:
 
 
 def format_windows(
-    turns: DataFrame, *, budget: int = 1024, history: int = 256, target_role: str = "assistant"
+    turns: DataFrame, *, budget: int = 1024, history: int = 256, target_role: str = "assistant", tokens_col: str | None = None
 ) -> DataFrame:
-    """Cut each conversation into formatted windows of at most ``budget`` words.
+    """Cut each conversation into formatted windows of at most ``budget`` tokens.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Prefix sums of
-    the turns' word counts place every turn in one window; a turn is never
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The tokens of a
+    text are estimated from its characters; ``tokens_col`` names a column with
+    exact counts, if there is one. Roles and markers don't count. Prefix sums of
+    the turns' token counts place every turn in one window; a turn is never
     split. A window can exceed the budget only through a single turn that is
     longer than what the system turn and the history leave. Each window begins
     with the conversation's opening system turn, if it has one, and every
     window but the first repeats the last turns before it, up to ``history``
-    words. Only targets (turns of ``target_role``) that a window does not
+    tokens. Only targets (turns of ``target_role``) that a window does not
     repeat carry loss, so each is learned once.
 
     Returns ``conv_id``, ``window``, ``formatted``, ``n_turns``, ``n_repeated``
@@ -51,11 +62,13 @@ def format_windows(
     told = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     so_far = told.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("conv_id")
-    t = turns.select("conv_id", "turn", or_empty(F.col("role")).alias("role"), or_empty(F.col("text")).alias("text"))
-    t = t.withColumn("words", word_count(F.col("text"))).withColumn("pos", F.row_number().over(told))
+    text = or_empty(F.col("text"))
+    tokens = F.coalesce(F.col(tokens_col).cast("long"), about_tokens(text)) if tokens_col else about_tokens(text)
+    t = turns.select("conv_id", "turn", or_empty(F.col("role")).alias("role"), text.alias("text"), tokens.alias("tokens"))
+    t = t.withColumn("pos", F.row_number().over(told))
     t = t.withColumn("system", (F.col("pos") == 1) & (F.col("role") == "system"))
-    t = t.withColumn("opening", F.first(F.when(F.col("system"), F.col("words"))).over(so_far))
-    t = t.withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("words")))
+    t = t.withColumn("opening", F.first(F.when(F.col("system"), F.col("tokens"))).over(so_far))
+    t = t.withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
     t = t.withColumn("upto", F.sum("own").over(so_far))
     # Turns of up to half the room that begin in the same half fit together; a longer turn stands alone.
     half = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.coalesce("opening", F.lit(0))) / 2))

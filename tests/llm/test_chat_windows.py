@@ -60,6 +60,19 @@ def test_windows_keep_to_the_budget_and_repeat_recent_turns(spark):
     assert seen == [str(i) for i in range(40)]
 
 
+def test_text_without_spaces_keeps_to_the_budget(spark):
+    """Made-up turns of one word each: Chinese, Thai, a URL and code."""
+    long = ["今天天气很好我们去公园" * 8, "วันนี้อากาศดีมาก" * 8, "https://example.org/" + "a1b2/" * 40, "x=f(y);" * 40]
+    rows = [(conv, i, ("user", "assistant")[i % 2], text, 50) for conv, text in enumerate(long) for i in range(20)]
+    turns = spark.createDataFrame(rows, f"{SCHEMA}, n_tokens int")
+    windows = format_windows(turns, budget=1024, history=256).collect()
+    for conv, text in enumerate(long):
+        own = [w for w in windows if w.conv_id == conv]
+        assert len(own) > 1 and max(w.n_turns for w in own) * len(text) / 4 <= 1024  # a token has four characters at most here
+    exact = format_windows(turns, budget=500, history=0, tokens_col="n_tokens").collect()
+    assert {w.n_turns for w in exact} == {5} and len(exact) == 16
+
+
 def test_repeated_numbers_null_ids_and_no_turns(spark):
     rows = [(None, 1, "user", "b"), (None, 1, "user", "a"), (None, None, "user", "first"), (2, 5, "user", "x"), (2, 5, "user", "x")]
     read = {r.conv_id: [t.text for t in r.turns] for r in read_windows(format_windows(spark.createDataFrame(rows, SCHEMA))).collect()}
