@@ -13,15 +13,17 @@ from farebox.sources.warehouse import Warehouse
 
 RAW_TABLE = "raw_trips"
 MALFORMED_TABLE = "malformed_lines"
+HEADERS_TABLE = "unexpected_headers"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class IngestReport:
-    """What a load reports: deliveries with an unexpected header, the table, its row count and a short preview."""
+    """What a load reports: the first deliveries with an unexpected header and how many there are, the table, its row count and a short preview."""
 
     bad_headers: list[Row]
+    n_bad_headers: int
     table: DataFrame
     rows: int
     preview: list[Row]
@@ -33,11 +35,17 @@ def ingest_files(
     """Parse the latest deliveries with the declared schema and register them as the raw table.
 
     Headers are checked before any row is loaded; deliveries whose header does
-    not match are logged and reported, up to ``bad_headers`` of them. An older
+    not match are all stored in their own table and counted; the first
+    ``bad_headers`` of them are also logged and listed. An older
     table of the same name is replaced. The row count and a preview are read
     back from the registered table, as a check that the load worked.
     """
-    unexpected = header_check(lines).where("not header_ok").orderBy("file_name", "delivered_at").limit(bad_headers).collect()
+    wh.overwrite(header_check(lines).where("not header_ok"), HEADERS_TABLE)
+    stored = wh.table(HEADERS_TABLE)
+    n_unexpected = stored.count()
+    unexpected = stored.orderBy("file_name", "delivered_at").limit(bad_headers).collect()
+    if n_unexpected:
+        log.warning("%d deliveries with an unexpected header, all in %s", n_unexpected, wh.name(HEADERS_TABLE))
     for row in unexpected:
         log.warning("unexpected header: %s, delivered %s, %d fields", row.file_name, row.delivered_at, row.n_fields)
     parsed = parse_trip_lines(lines)
@@ -49,7 +57,7 @@ def ingest_files(
     log.info("loaded %d raw trip rows into %s", rows, wh.name(table))
     for row in preview:
         log.info("%s", row)
-    return IngestReport(unexpected, loaded, rows, preview)
+    return IngestReport(unexpected, n_unexpected, loaded, rows, preview)
 
 
 def quarantine_malformed(wh: Warehouse, lines: DataFrame, table: str = MALFORMED_TABLE) -> DataFrame:

@@ -151,3 +151,11 @@ def test_ingest_reports_unexpected_headers_before_loading(spark, scratch):
     report = ingest_files(wh, lines_df(spark, rows))
     assert [(r.file_name, r.n_fields) for r in report.bad_headers] == [("bad.csv", 2)]
     assert report.rows == len(report.preview) == 2
+
+
+def test_ingest_stores_and_counts_all_unexpected_headers(spark, scratch):
+    rows = [line for i in range(103) for line in delivery(f"bad{i:03}.csv", T1, ["a,b", "", GOOD])]
+    wh = Warehouse(spark, os.path.join(scratch, "wh_many_headers"), database="many_headers_db")
+    report = ingest_files(wh, lines_df(spark, rows))
+    assert report.n_bad_headers == wh.table("unexpected_headers").count() == 103
+    assert [r.file_name for r in report.bad_headers] == [f"bad{i:03}.csv" for i in range(100)]
