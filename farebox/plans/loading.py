@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import replace
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.plans.checks import DEFAULT, StudyParams
+from farebox.plans.checks import DEFAULT, StudyParams, load_rules
 from farebox.plans.cleaning import clean_trips, rejected_trips
 from farebox.schema import CLEAN_SCHEMA, PARTITION_COLUMNS
 from farebox.sources.warehouse import Warehouse, partition_filter
+from farebox.sources.workspace import join_path
 
 CLEAN_TABLE = "clean_trips"
+SLICED_TABLE = "clean_trips_sliced"
 REJECTED_TABLE = "rejected_trips"
+#: To be raised when the load changes in a way that neither its rules nor their parameters show.
+LOAD_VERSION = 1
 
 
 def load_clean_table(
@@ -29,14 +37,30 @@ def load_clean_table(
     return wh.table(table)
 
 
-def current_clean_table(wh: Warehouse, raw: DataFrame, raw_path: str, table: str = CLEAN_TABLE) -> DataFrame:
-    """The clean table of the raw trips at ``raw_path``, loaded only if these have changed since.
+def load_new_clean_table(wh: Warehouse, raw: DataFrame, table: str = CLEAN_TABLE, params: StudyParams = DEFAULT) -> DataFrame:
+    """Clean ``raw`` into a new folder and let the table's name stand for it.
+
+    The table holds this load alone. Files of earlier loads stay, so results
+    that read them can still be read.
+    """
+    return load_clean_table(replace(wh, root=join_path(wh.root, f"load-{uuid4().hex}")), raw, table, params)
+
+
+def rules_state(params: StudyParams = DEFAULT) -> str:
+    """A digest that changes with the load rules, their parameters and ``LOAD_VERSION``."""
+    return hashlib.sha256(repr((LOAD_VERSION, params, load_rules(params))).encode()).hexdigest()
+
+
+def current_clean_table(
+    wh: Warehouse, raw: DataFrame, raw_path: str, table: str = SLICED_TABLE, params: StudyParams = DEFAULT
+) -> DataFrame:
+    """The clean table of the raw trips at ``raw_path``, loaded only if these or the load rules have changed since.
 
     A table that is up to date keeps its files, so results that read them stay valid.
     """
-    state = wh.state_of(raw_path)
+    state = f"{wh.state_of(raw_path)} {rules_state(params)}"
     if wh.made_from(table) != state:
-        load_clean_table(wh, raw, table)
+        load_clean_table(wh, raw, table, params, keep_others=False)
         wh.mark(table, state)
     return wh.table(table)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.plans import analysis, audit, cube
 from farebox.plans.ingest import ingest_files, quarantine_malformed
-from farebox.plans.loading import current_clean_table, load_clean_table, quarantine_rejects
+from farebox.plans.loading import load_new_clean_table, quarantine_rejects
 from farebox.sources.warehouse import Warehouse
 
 # The fourteen analyses of the study, in order.
@@ -43,13 +43,11 @@ STEPS_SCHEMA = "step_no int, step string, table_name string, n_rows bigint"
 
 
 def run_study(
-    spark: SparkSession, wh: Warehouse, trips: DataFrame, lines: DataFrame, *, trips_path: str | None = None,
-    parallel_analyses: int = 4,
+    spark: SparkSession, wh: Warehouse, trips: DataFrame, lines: DataFrame, *, parallel_analyses: int = 4
 ) -> DataFrame:
     """Run every step and return ``step_no, step, table_name, n_rows``.
 
-    With ``trips_path``, where ``trips`` are stored, a clean table that is up to
-    date isn't loaded again. The analyses only read the stored cube (a few thousand rows), so up to
+    The analyses only read the stored cube (a few thousand rows), so up to
     ``parallel_analyses`` of them are submitted as concurrent Spark jobs.
     """
     steps: list[tuple[int, str, str, int]] = []
@@ -65,10 +63,7 @@ def run_study(
     wh.overwrite(audit.audit_raw_trips(trips), "audit_raw_trips")
     record("audit_raw_trips", "audit_raw_trips")
 
-    if trips_path:
-        current_clean_table(wh, trips, trips_path)
-    else:
-        load_clean_table(wh, trips)
+    load_new_clean_table(wh, trips)
     record("clean_and_load_trips", "clean_trips")
     quarantine_rejects(wh, trips)
     record("rejected_trips", "rejected_trips")

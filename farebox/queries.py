@@ -336,9 +336,8 @@ def study_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def clean_and_load_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the raw trips into the partitioned ORC table, unless it is up to date, and return the table."""
-    wh = study_warehouse(spark, source_dir)
-    return loading.current_clean_table(wh, raw_trips(spark, source_dir), table_path(source_dir, "trips"))
+    """Clean the raw trips into new files of the partitioned ORC table and return the table."""
+    return loading.load_new_clean_table(study_warehouse(spark, source_dir), raw_trips(spark, source_dir))
 
 
 def clean_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,10 +346,10 @@ def clean_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_slice_read(spark: SparkSession, source_dir: str, mnth: int = 12, vendorid: int | None = 2) -> DataFrame:
-    """Load the clean table, unless it is up to date, and read one month-vendor partition of it (default December, vendor 2)."""
+    """Load a clean table for slices, unless it is up to date, and read one month-vendor partition of it (default December, vendor 2)."""
     wh = study_warehouse(spark, source_dir)
     loading.current_clean_table(wh, raw_trips(spark, source_dir), table_path(source_dir, "trips"))
-    return loading.read_slice(wh, mnth, vendorid)
+    return loading.read_slice(wh, mnth, vendorid, loading.SLICED_TABLE)
 
 
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -456,7 +455,7 @@ def trip_study_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest, audit, cleaning load and the fourteen analyses, in order; one row per step."""
     wh = study_warehouse(spark, source_dir)
     trips, lines = raw_trips(spark, source_dir), trip_lines(spark, source_dir)
-    return study.run_study(spark, wh, trips, lines, trips_path=table_path(source_dir, "trips"))
+    return study.run_study(spark, wh, trips, lines)
 
 
 def fare_per_mile_by_rate_code(spark: SparkSession, source_dir: str) -> DataFrame:

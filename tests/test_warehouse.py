@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from farebox import queries
 from farebox.plans.cleaning import clean_trips
-from farebox.plans.loading import load_clean_table, read_slice, reload_slices
+from farebox.plans.checks import StudyParams
+from farebox.plans.loading import current_clean_table, load_clean_table, read_slice, reload_slices, rules_state
 from farebox.sources import read_table
 from farebox.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -110,3 +111,22 @@ def test_an_unchanged_table_is_written_once(spark, scratch):
     assert first.count() > 0
     copy_of(spark, data_dir("sf0.001"), folder, "passenger_count = 1")
     assert {r.passenger_count for r in queries.clean_slice_read(spark, folder).collect()} == {1}
+
+
+def test_every_load_writes_new_files_and_leaves_earlier_results(spark, raw):
+    folder = data_dir("sf0.001")
+    first = queries.clean_and_load_trips(spark, folder)
+    files, rows = first.inputFiles(), len(first.collect())
+    second = queries.clean_and_load_trips(spark, folder)
+    assert files and not set(files) & set(second.inputFiles())
+    queries.trip_study_end_to_end(spark, folder).collect()
+    assert len(first.collect()) == len(second.collect()) == rows == clean_trips(raw).count()
+
+
+def test_changed_rules_load_again(spark, scratch, raw):
+    wh = Warehouse(spark, os.path.join(scratch, "wh_rules"), database="rules_db")
+    path = os.path.join(data_dir("sf0.001"), "trips.parquet")
+    november = StudyParams(period_end="2017-12-01 00:00:00")
+    assert rules_state() == rules_state() != rules_state(november)
+    assert counts(current_clean_table(wh, raw, path)) == counts(clean_trips(raw))
+    assert counts(current_clean_table(wh, raw, path, params=november)) == counts(clean_trips(raw, november))
