@@ -5,6 +5,9 @@ the lowest hash among its 24-byte grams, so equal windows have equal anchors.
 Anchors that occur in one document only are settled by that. Around the others,
 short pieces of text are cut out, and Burrows-Wheeler transforms of these pieces
 find which windows are equal, byte by byte.
+
+Where all pieces around an anchor have the same text, no transform is built:
+grouping the pieces by their text already shows that all their windows are equal.
 """
 
 from __future__ import annotations
