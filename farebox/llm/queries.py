@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farebox.llm import chat_windows, exact_copies, mixing, simhash, url_filter, vector_links
 from farebox.llm.byte_bpe import ByteBpe, read_ranks, slices
 from farebox.llm.language import identify_language, learn_languages
+from farebox.llm.lexical_search import search_terms
 from farebox.llm.repeats import remove_repeats
 from farebox.llm.text import single_spaced
 from farebox.llm.token_count import TokenCounter, count_tokens
@@ -123,3 +124,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without the passages that an earlier one has."""
     found = remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their terms."""
+    return search_terms(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
