@@ -12,6 +12,7 @@ from farebox.functions.columns import (
     round_half_up,
     speed_mph,
     ts,
+    wall_micros,
     wall_seconds,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "round_half_up",
     "speed_mph",
     "ts",
+    "wall_micros",
     "wall_seconds",
 ]

@@ -65,6 +65,12 @@ def wall_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))
 
 
+def wall_micros(c: ColumnOrName) -> Column:
+    """Microseconds since 1970 on the wall clock, for zone-less timestamps."""
+    fraction = (F.date_part(F.lit("SECOND"), _col(c)) * 1_000_000).cast("long") % 1_000_000
+    return F.unix_timestamp(_col(c)) * 1_000_000 + fraction
+
+
 def speed_mph(
     distance: ColumnOrName = "trip_distance",
     pickup: ColumnOrName = "tpep_pickup_datetime",

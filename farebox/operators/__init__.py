@@ -17,6 +17,7 @@ from farebox.operators.joins import join_small
 from farebox.operators.shares import group_shares
 from farebox.operators.stats import (
     approx_quantiles,
+    binned_quantiles,
     correlation,
     discrete_quantiles,
     grouped_means,
@@ -24,9 +25,12 @@ from farebox.operators.stats import (
     mean_vs_quartiles,
     uplift,
 )
+from farebox.operators.timeline import chains, hourly_overlap
 
 __all__ = [
     "approx_quantiles",
+    "binned_quantiles",
+    "chains",
     "check_counts",
     "correlation",
     "discrete_quantiles",
@@ -35,6 +39,7 @@ __all__ = [
     "duplicate_groups",
     "group_shares",
     "grouped_means",
+    "hourly_overlap",
     "join_small",
     "linear_fit_2",
     "mean_vs_quartiles",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import pearson, round_half_up
+from farebox.operators.joins import join_small
 
 # Relative rank error of the quantile sketch is 1 / accuracy.
 DEFAULT_ACCURACY = 10_000
@@ -109,6 +110,39 @@ def discrete_quantiles(
     return cum.groupBy(*keys).agg(*aggs) if keys else cum.agg(*aggs)
 
 
+def binned_quantiles(
+    df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str], *, width: float
+) -> DataFrame:
+    """Exact quantiles per key, as in ``discrete_quantiles``, of values that hardly ever repeat.
+
+    Values are first counted in bins of ``width``. The counts tell which bin holds
+    each quantile and how many smaller values come before it, so only the values
+    of these bins are put in order. The bins of a key are spread over the tasks,
+    and the result does not depend on ``width``. NULL is a key of its own.
+    """
+    keys = list(by)
+    v = F.col(value)
+    binned = df.where(v.isNotNull()).select(*keys, v.alias("__v"), F.floor(v / F.lit(width)).alias("__bin"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("__bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = binned.groupBy(*keys, "__bin").agg(F.count(F.lit(1)).alias("__n"))
+    bins = bins.select("*", F.sum("__n").over(upto).alias("__upto"), F.sum("__n").over(group).alias("__all"))
+    rank = lambda q: F.greatest(F.ceil(F.lit(q) * F.col("__all")), F.lit(1))
+    inside = lambda q: (rank(q) <= F.col("__upto")) & (rank(q) > F.col("__upto") - F.col("__n"))
+    wanted = F.array_compact(
+        F.array(*(F.when(inside(q), F.struct(F.lit(name).alias("name"), (rank(q) - F.col("__upto") + F.col("__n")).alias("rank"))) for name, q in probabilities.items()))
+    )
+    places = bins.select(*(F.col(k).alias(f"__{k}") for k in keys), F.col("__bin").alias("__place"), wanted.alias("__wanted")).where(F.size("__wanted") > 0)
+    same = F.col("__bin") == F.col("__place")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"__{k}"))
+    near = join_small(binned, places, same).groupBy(*keys, "__bin", "__wanted", "__v").agg(F.count(F.lit(1)).alias("__n"))
+    ordered = Window.partitionBy(*keys, "__bin").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = near.withColumn("__upto", F.sum("__n").over(ordered)).select(*keys, "__v", "__upto", F.explode("__wanted").alias("__w"))
+    reached = F.col("__upto") >= F.col("__w.rank")
+    return found.groupBy(*keys).agg(*(F.min(F.when(reached & (F.col("__w.name") == name), F.col("__v"))).alias(name) for name in probabilities))
+
+
 def mean_vs_quartiles(df: DataFrame, value: str) -> DataFrame:
     """Mean, exact quartiles, mean less median and population skewness of a column, from one scan.
 

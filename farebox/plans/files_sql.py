@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for delivered-file handling, over a view named ``trip_lines``."""
 
+from farebox.plans.cleaning_sql import ALL_RULES
+
 TRIP_FIELDS = (
     ("vendorid", "INTEGER"),
     ("tpep_pickup_datetime", "TIMESTAMP"),
@@ -122,3 +124,25 @@ SELECT month(pickup)::INT AS mnth, vendorid, count(*) FILTER (WHERE NOT late) AS
        count(*) FILTER (WHERE late) AS late_rows
 FROM q GROUP BY 1, 2
 """
+
+# For every date, the latest delivery of each file until its end.
+MONTHLY_FIGURES_AS_KNOWN = f"""
+WITH dates AS (SELECT DISTINCT delivered_at::DATE AS known_on FROM trip_lines),
+held AS (SELECT known_on, file_name, max(delivered_at) AS delivered_at
+         FROM dates JOIN (SELECT DISTINCT file_name, delivered_at FROM trip_lines) ON delivered_at < known_on + INTERVAL 1 DAY GROUP BY ALL),
+stripped AS (SELECT file_name, delivered_at, CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS text
+             FROM trip_lines WHERE line_no > 2),
+parsed AS (SELECT file_name, delivered_at, {", ".join(f"{_value(i, t)} AS {c}" for i, (c, t) in enumerate(TRIP_FIELDS))}
+           FROM (SELECT *, string_split(text, ',') AS fields FROM stripped WHERE text <> '')),
+kept AS (SELECT * FROM parsed WHERE {ALL_RULES})
+SELECT known_on, month(tpep_pickup_datetime)::INT AS mnth, count(*) AS trips, round(avg(total_amount), 2) AS avg_total_amt, round(avg(fare_amount), 2) AS avg_fare_amount
+FROM held JOIN kept USING (file_name, delivered_at) GROUP BY ALL
+"""
+
+LOAD_DELIVERED_FILES = f"""
+WITH rows AS (SELECT file_name, {", ".join(f"{_value(i, t)} AS {c}" for i, (c, t) in enumerate(TRIP_FIELDS))} FROM ({DATA_LINES})),
+per AS (SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE {ALL_RULES}) AS loaded FROM rows GROUP BY file_name)
+SELECT f.file_name, max(delivered_at) AS delivered_at, coalesce(any_value(data_lines), 0) AS data_lines, coalesce(any_value(loaded), 0) AS loaded_rows,
+       coalesce(any_value(data_lines - loaded), 0) AS rejected_rows
+FROM trip_lines f LEFT JOIN per USING (file_name) GROUP BY f.file_name
+"""

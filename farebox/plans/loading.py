@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +11,6 @@ from farebox.plans.checks import DEFAULT, StudyParams, load_rules
 from farebox.plans.cleaning import clean_trips, rejected_trips
 from farebox.schema import CLEAN_SCHEMA, PARTITION_COLUMNS
 from farebox.sources.warehouse import Warehouse, partition_filter
-from farebox.sources.workspace import join_path
 
 CLEAN_TABLE = "clean_trips"
 SLICED_TABLE = "clean_trips_sliced"
@@ -38,12 +35,11 @@ def load_clean_table(
 
 
 def load_new_clean_table(wh: Warehouse, raw: DataFrame, table: str = CLEAN_TABLE, params: StudyParams = DEFAULT) -> DataFrame:
-    """Clean ``raw`` into a new folder and let the table's name stand for it.
+    """Clean ``raw`` into new files, which replace just the month-vendor partitions that it fills.
 
-    The table holds this load alone. Files of earlier loads stay, so results
-    that read them can still be read.
+    Returns the rows of this load. They can be read whatever is loaded later.
     """
-    return load_clean_table(replace(wh, root=join_path(wh.root, f"load-{uuid4().hex}")), raw, table, params)
+    return wh.swap_partitions(clean_trips(raw, params), table, PARTITION_COLUMNS)
 
 
 def rules_state(params: StudyParams = DEFAULT) -> str:

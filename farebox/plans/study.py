@@ -63,12 +63,12 @@ def run_study(
     wh.overwrite(audit.audit_raw_trips(trips), "audit_raw_trips")
     record("audit_raw_trips", "audit_raw_trips")
 
-    load_new_clean_table(wh, trips)
-    record("clean_and_load_trips", "clean_trips")
+    clean = load_new_clean_table(wh, trips)
+    steps.append((len(steps) + 1, "clean_and_load_trips", wh.name("clean_trips"), clean.count()))
     quarantine_rejects(wh, trips)
     record("rejected_trips", "rejected_trips")
 
-    wh.overwrite(cube.analysis_cube(wh.table("clean_trips")), "analysis_cube", fmt="parquet")
+    wh.overwrite(cube.analysis_cube(clean), "analysis_cube", fmt="parquet")
     record("analysis_cube", "analysis_cube")
     groups = wh.table("analysis_cube")
 

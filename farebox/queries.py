@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import analysis, audit, cleaning, files, ingest, loading, study
+from farebox.plans import analysis, audit, cleaning, files, fleet, ingest, known_figures, loading, study
 from farebox.sources import read_table
 from farebox.sources.tables import table_path
 from farebox.sources.warehouse import Warehouse
@@ -385,6 +385,11 @@ def ingest_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.ingest_files(wh, trip_lines(spark, source_dir)).table
 
 
+def load_delivered_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the latest deliveries to a clean table of their own; per file, the data lines loaded and rejected."""
+    return ingest.load_deliveries(study_warehouse(spark, source_dir), trip_lines(spark, source_dir))
+
+
 def malformed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the delivered data lines that do not fit the 17-field layout, with the reason, to their own table."""
     wh = study_warehouse(spark, source_dir)
@@ -481,3 +486,31 @@ def trip_duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def zone_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per zone and calendar date: clean pickups, dropoffs and their difference (where cabs accumulate)."""
     return analysis.zone_net_flow(clean_trips(spark, source_dir))
+
+
+# -------------------------------------------------------- use of the fleet
+
+
+def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per clock hour: the most clean trips under way at one instant, and their average number."""
+    return fleet.trips_in_progress(clean_trips(spark, source_dir))
+
+
+def shareable_solo_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone pair: clean solo trips and the rides saved if two that start within ten minutes shared a cab."""
+    return fleet.shareable_solo_trips(raw_trips(spark, source_dir))
+
+
+def fare_outliers_by_zone_pair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean standard-rate trips whose fare per mile is unusual for their own zone pair."""
+    return fleet.fare_outliers_by_zone_pair(clean_trips(spark, source_dir))
+
+
+def trip_duration_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every clean December trip with its duration and the one that November's trips lead to expect."""
+    return fleet.trip_duration_estimates(clean_trips(spark, source_dir))
+
+
+def monthly_figures_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date and pickup month: trips, mean total and mean fare of the files delivered until then."""
+    return known_figures.monthly_figures_as_known(trip_lines(spark, source_dir))

@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from farebox.sources.workspace import join_path
 
 DEFAULT_DATABASE = "trip_study"
 MADE_FROM = "made_from"
+#: Folder name of the partition of rows without a value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def ddl_columns(schema: T.StructType) -> str:
@@ -134,6 +137,56 @@ class Warehouse:
         )
         return self.register(table, df.schema, partition_cols)
 
+    def new_load(self, table: str) -> Warehouse:
+        """The same database with a new folder for the files of one load of ``table``."""
+        return replace(self, root=join_path(self.path(f"{table}_loads"), uuid4().hex))
+
+    def swap_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str], *, rebalance: bool = True) -> DataFrame:
+        """Write ``df`` to new files, point the partitions that it holds to them, and return the rows written.
+
+        Other partitions of the table stay as they are. No file is touched that the
+        table had before, so earlier results can still be read, and a load that stops
+        halfway changes nothing or leaves whole partitions: running it again is safe.
+        Partition columns must be numbers; ``None`` is a partition of its own.
+        """
+        if rebalance:
+            df = df.hint("rebalance", *partition_cols)
+        folder = self.new_load(table).path(table)
+        df.write.option("compression", self.compression).partitionBy(*partition_cols).format(self.fmt).save(folder)
+        written = self.spark.read.schema(df.schema).format(self.fmt).load(folder)
+        if not self.exists(table):
+            self.ensure_database()
+            self.spark.sql(
+                f"CREATE TABLE {self.name(table)} ({ddl_columns(df.schema)}) USING {self.fmt} OPTIONS (compression '{self.compression}') "
+                f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{self.path(table)}'"
+            )
+        self._unmark(table)
+        for held in written.select(*partition_cols).distinct().collect():
+            spec = ", ".join(f"{c} = {'null' if v is None else v}" for c, v in zip(partition_cols, held))
+            place = join_path(folder, *(f"{c}={NULL_PARTITION if v is None else v}" for c, v in zip(partition_cols, held)))
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{place}'")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} PARTITION ({spec}) SET LOCATION '{place}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        return written
+
+    def unused_loads(self, table: str, partition_cols: Sequence[str]) -> list[str]:
+        """Folders of earlier loads that no partition of ``table`` points to any more.
+
+        They are only listed: results of an earlier load may still be read, and
+        whoever keeps the storage decides when they go.
+        """
+        loads = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{table}_loads"))
+        fs = loads.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(loads):
+            return []
+        used = set()
+        for held in self.table(table).select(*partition_cols).distinct().collect():
+            spec = ", ".join(f"{c} = {'null' if v is None else v}" for c, v in zip(partition_cols, held))
+            told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} PARTITION ({spec})").where("col_name = 'Location'").first()
+            used.add(told["data_type"].rstrip("/").rsplit("/", len(partition_cols) + 2)[1])
+        names = [status.getPath().getName() for status in fs.listStatus(loads)]
+        return sorted(join_path(self.path(f"{table}_loads"), name) for name in names if name not in used)
+
     def insert_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str]) -> str:
         """Insert into the registered table by name, replacing only the partitions ``df`` holds.
 

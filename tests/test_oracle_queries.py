@@ -9,6 +9,7 @@ from farebox.plans import analysis_sql as A
 from farebox.plans import audit_sql as Q
 from farebox.plans import cleaning_sql as C
 from farebox.plans import files_sql as FS
+from farebox.plans import fleet_sql as U
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 
@@ -88,6 +89,11 @@ CASES = {
     "stream_hourly_pickups": (queries.stream_hourly_pickups, A.STREAM_HOURLY_PICKUPS),
     "stream_audit_counts": (queries.stream_audit_counts, Q.AUDIT_RAW_TRIPS),
     "stream_clean_load": (queries.stream_clean_load, C.CLEAN_TRIPS),
+    "trips_in_progress": (queries.trips_in_progress, U.TRIPS_IN_PROGRESS),
+    "shareable_solo_trips": (queries.shareable_solo_trips, U.SHAREABLE_SOLO_TRIPS),
+    "fare_outliers_by_zone_pair": (queries.fare_outliers_by_zone_pair, U.FARE_OUTLIERS_BY_ZONE_PAIR),
+    "load_delivered_files": (queries.load_delivered_files, FS.LOAD_DELIVERED_FILES),
+    "monthly_figures_as_known": (queries.monthly_figures_as_known, FS.MONTHLY_FIGURES_AS_KNOWN),
     "stream_late_deliveries": (queries.stream_late_deliveries, FS.STREAM_LATE_DELIVERIES),
 }
 

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox import queries
+from farebox.plans import files
 from farebox.plans.cleaning import clean_trips
 from farebox.plans.checks import StudyParams
-from farebox.plans.loading import current_clean_table, load_clean_table, read_slice, reload_slices, rules_state
+from farebox.plans.loading import current_clean_table, load_clean_table, load_new_clean_table, read_slice, reload_slices, rules_state
 from farebox.sources import read_table
 from farebox.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -36,8 +37,8 @@ def test_layout_codec_and_catalog(spark, scratch, raw):
     table = load_clean_table(wh, raw)
     assert table.columns[-2:] == ["mnth", "vendorid"]
     assert spark.catalog.tableExists("layout_db.clean_trips")
-    files = glob.glob(os.path.join(wh.path("clean_trips"), "mnth=*", "vendorid=*", "*.orc"))
-    assert files and all("snappy" in os.path.basename(f) for f in files)
+    found = glob.glob(os.path.join(wh.path("clean_trips"), "mnth=*", "vendorid=*", "*.orc"))
+    assert found and all("snappy" in os.path.basename(f) for f in found)
     assert counts(table) == counts(clean_trips(raw))
     # a rerun leaves the same rows, none doubled
     assert counts(load_clean_table(wh, raw)) == counts(clean_trips(raw))
@@ -74,8 +75,8 @@ def test_files_follow_the_data_not_the_tasks(spark, scratch, raw, rebalance):
     wh = Warehouse(spark, os.path.join(scratch, f"wh_rebalance_{rebalance}"), database=f"rebalance_db_{int(rebalance)}")
     table = load_clean_table(wh, raw.repartition(12), rebalance=rebalance)
     assert counts(table) == counts(clean_trips(raw))
-    files = glob.glob(os.path.join(wh.path("clean_trips"), "mnth=*", "vendorid=*", "*.orc"))
-    assert (len(files) == len(counts(table))) == rebalance
+    found = glob.glob(os.path.join(wh.path("clean_trips"), "mnth=*", "vendorid=*", "*.orc"))
+    assert (len(found) == len(counts(table))) == rebalance
 
 
 def copy_of(spark, source, folder, condition="true"):
@@ -105,9 +106,9 @@ def test_a_reload_starts_from_a_clean_base(spark, scratch):
 def test_an_unchanged_table_is_written_once(spark, scratch):
     folder = copy_of(spark, data_dir("sf0.001"), os.path.join(scratch, "slices"))
     first = queries.clean_slice_read(spark, folder)
-    files = first.inputFiles()
+    before = first.inputFiles()
     queries.clean_and_load_trips(spark, folder)
-    assert queries.clean_slice_read(spark, folder).inputFiles() == files
+    assert queries.clean_slice_read(spark, folder).inputFiles() == before
     assert first.count() > 0
     copy_of(spark, data_dir("sf0.001"), folder, "passenger_count = 1")
     assert {r.passenger_count for r in queries.clean_slice_read(spark, folder).collect()} == {1}
@@ -116,9 +117,9 @@ def test_an_unchanged_table_is_written_once(spark, scratch):
 def test_every_load_writes_new_files_and_leaves_earlier_results(spark, raw):
     folder = data_dir("sf0.001")
     first = queries.clean_and_load_trips(spark, folder)
-    files, rows = first.inputFiles(), len(first.collect())
+    held, rows = first.inputFiles(), len(first.collect())
     second = queries.clean_and_load_trips(spark, folder)
-    assert files and not set(files) & set(second.inputFiles())
+    assert held and not set(held) & set(second.inputFiles())
     queries.trip_study_end_to_end(spark, folder).collect()
     assert len(first.collect()) == len(second.collect()) == rows == clean_trips(raw).count()
 
@@ -130,3 +131,37 @@ def test_changed_rules_load_again(spark, scratch, raw):
     assert rules_state() == rules_state() != rules_state(november)
     assert counts(current_clean_table(wh, raw, path)) == counts(clean_trips(raw))
     assert counts(current_clean_table(wh, raw, path, params=november)) == counts(clean_trips(raw, november))
+
+
+def test_a_load_replaces_only_the_partitions_it_fills(spark, scratch, raw):
+    wh = Warehouse(spark, os.path.join(scratch, "wh_swap"), database="swap_db")
+    first = load_new_clean_table(wh, raw)
+    before = counts(first)
+    december = load_new_clean_table(wh, raw.where("month(tpep_pickup_datetime) = 12 and passenger_count = 1"))
+    after = counts(wh.table("clean_trips"))
+    assert {m for m, _ in counts(december)} == {12} and (12, None) in before
+    assert after == before | counts(december) != before
+    assert counts(first) == before
+    assert wh.unused_loads("clean_trips", ["mnth", "vendorid"]) == []
+    again = load_new_clean_table(wh, raw)
+    assert counts(wh.table("clean_trips")) == counts(again) == before
+    assert len(wh.unused_loads("clean_trips", ["mnth", "vendorid"])) == 2
+
+
+def test_an_ingest_leaves_earlier_results(spark):
+    first = queries.ingest_trip_files(spark, data_dir("sf0.001"))
+    rows = first.count()
+    assert queries.ingest_trip_files(spark, data_dir("sf0.001")).count() == rows == len(first.collect())
+
+
+def test_delivered_files_are_loaded_or_rejected_line_by_line(spark):
+    report = queries.load_delivered_files(spark, data_dir("sf0.001"))
+    loaded, rejected = report.agg(F.sum("loaded_rows"), F.sum("rejected_rows")).first()
+    wh = queries.study_warehouse(spark, data_dir("sf0.001"))
+    parsed = files.parse_trip_lines(queries.trip_lines(spark, data_dir("sf0.001")))
+    assert counts(wh.table("clean_delivered_trips")) == counts(clean_trips(parsed))
+    kept = wh.table("rejected_lines")
+    assert kept.columns[:2] == ["file_name", "line_no"] and kept.select("file_name", "line_no").distinct().count() == kept.count() == rejected
+    again = queries.load_delivered_files(spark, data_dir("sf0.001"))
+    assert sorted(again.collect()) == sorted(report.collect())
+    assert wh.table("clean_delivered_trips").count() == loaded
