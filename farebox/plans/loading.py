@@ -94,8 +94,7 @@ def read_slice(wh: Warehouse, mnth: int, vendorid: int | None, table: str = CLEA
     The equality on partition columns becomes a ``PartitionFilters`` entry of
     the scan, so no other partition folder is listed or opened.
     """
-    df = wh.read_files(table, CLEAN_SCHEMA)
-    return df.where(partition_filter({"mnth": mnth, "vendorid": vendorid}))
+    return wh.table(table).where(partition_filter({"mnth": mnth, "vendorid": vendorid}))
 
 
 def partition_counts(clean: DataFrame) -> DataFrame:

@@ -109,6 +109,10 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").collect()
         return rows[0]["data_type"] if rows else None
 
+    def _exists(self, path: str) -> bool:
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
     def _qualified(self, path: str) -> str:
         jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -122,8 +126,12 @@ class Warehouse:
         Without ``keep_others`` the partitions that ``df`` doesn't hold go too.
         By default the rows are shuffled by the partition columns into files of
         even size. Without ``rebalance`` nothing is shuffled, and every scan task
-        writes a file for each partition that it meets.
+        writes a file for each partition that it meets. A table whose partitions
+        were swapped goes on that way, unless all of them go.
         """
+        if keep_others and self.exists(table) and self._exists(self.path(f"{table}_loads")):
+            self.swap_partitions(df, table, partition_cols, rebalance=rebalance)
+            return self.name(table)
         self._unmark(table)
         if rebalance:
             df = df.hint("rebalance", *partition_cols)
@@ -135,7 +143,7 @@ class Warehouse:
             .format(self.fmt)
             .save(self.path(table))
         )
-        return self.register(table, df.schema, partition_cols)
+        return self.register(table, df.schema, partition_cols, replace=not keep_others)
 
     def new_load(self, table: str) -> Warehouse:
         """The same database with a new folder for the files of one load of ``table``."""
@@ -175,17 +183,17 @@ class Warehouse:
         They are only listed: results of an earlier load may still be read, and
         whoever keeps the storage decides when they go.
         """
-        loads = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{table}_loads"))
-        fs = loads.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(loads):
+        folder = self.path(f"{table}_loads")
+        if not self._exists(folder):
             return []
         used = set()
         for held in self.table(table).select(*partition_cols).distinct().collect():
             spec = ", ".join(f"{c} = {'null' if v is None else v}" for c, v in zip(partition_cols, held))
             told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} PARTITION ({spec})").where("col_name = 'Location'").first()
             used.add(told["data_type"].rstrip("/").rsplit("/", len(partition_cols) + 2)[1])
-        names = [status.getPath().getName() for status in fs.listStatus(loads)]
-        return sorted(join_path(self.path(f"{table}_loads"), name) for name in names if name not in used)
+        loads = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        listed = loads.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(loads)
+        return sorted(join_path(folder, name) for name in (status.getPath().getName() for status in listed) if name not in used)
 
     def insert_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str]) -> str:
         """Insert into the registered table by name, replacing only the partitions ``df`` holds.

@@ -146,6 +146,10 @@ def test_a_load_replaces_only_the_partitions_it_fills(spark, scratch, raw):
     again = load_new_clean_table(wh, raw)
     assert counts(wh.table("clean_trips")) == counts(again) == before
     assert len(wh.unused_loads("clean_trips", ["mnth", "vendorid"])) == 2
+    # loads by path follow on
+    assert counts(load_clean_table(wh, raw.where("passenger_count = 1"))) == before | counts(clean_trips(raw.where("passenger_count = 1")))
+    assert read_slice(wh, 12, 2).count() == clean_trips(raw.where("passenger_count = 1")).where("mnth = 12 and vendorid = 2").count()
+    assert counts(load_clean_table(wh, raw.where("vendorid = 2"), keep_others=False)) == counts(clean_trips(raw.where("vendorid = 2")))
 
 
 def test_an_ingest_leaves_earlier_results(spark):
