@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import sized, store
+from farebox.llm.hot_keys import join_counted
+from farebox.llm.storage import sized, store, unused
 from farebox.llm.text import single_spaced
 
 
@@ -34,7 +35,7 @@ def mark_copies(
     Only hashes are shuffled for documents without a copy. Texts that share a
     hash are then grouped by hash and whole text, so texts that merely collide
     stay apart. Copies collapse within each task before that shuffle, however
-    many there are.
+    many there are, and texts with very many copies are looked up where they lie.
 
     Rows without an id join the group of their text and never win over an id;
     rows that repeat both id and text are marked alike. An empty table gives an
@@ -45,10 +46,9 @@ def mark_copies(
         if carry else F.lit(None).cast("string").alias("_carried"),
     ).withColumn("_hash", hash_of(F.col("_text")))
     hashes = store(texts.select("_id", "_hash", "_carried"))
-    repeated = store(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
+    repeated = store(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1"))
     classes = store(
-        texts.select("_hash", "_text", "_id")
-        .join(sized(repeated), "_hash")
+        join_counted(texts.select("_hash", "_text", "_id"), repeated, "_hash", "_n")
         .groupBy("_hash", "_text")
         .agg(F.min("_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
@@ -59,7 +59,7 @@ def mark_copies(
     )
     plain = by_hash.where("_texts = 1").drop("_texts")
     collided = by_hash.where("_texts > 1").select("_hash")
-    marked = hashes.join(plain, "_hash", "left")
+    marked = join_counted(hashes, plain.withColumn("_n", F.col("group_size")), "_hash", "_n", "left")
     if not collided.isEmpty():
         mixed = classes.join(collided, "_hash")
         apart = texts.join(collided, "_hash", "left_semi").join(mixed, ["_hash", "_text"]).drop("_text")
@@ -86,10 +86,11 @@ def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
         F.count(F.lit(1)).alias("_n"), F.max("kept").alias("_kept")
     )
     changed = store(rows.where("not _kept or _n > 1"))
-    hashed = docs.withColumn("_own", content_hash(single_spaced(F.col(text_col))))
-    same = hashed[id_col].eqNullSafe(changed["_id"]) & (hashed["_own"] == changed["_hash"])
-    kept = hashed.join(sized(changed), same, "left_anti").drop("_own")
+    own = unused(docs, "_own")
+    hashed = docs.withColumn(own, content_hash(single_spaced(F.col(text_col))))
+    same = hashed[id_col].eqNullSafe(changed["_id"]) & (hashed[own] == changed["_hash"])
+    kept = hashed.join(sized(changed), same, "left_anti").drop(own)
     repeated = store(changed.where("_kept"))
-    same = hashed[id_col].eqNullSafe(repeated["_id"]) & (hashed["_own"] == repeated["_hash"])
-    one_each = hashed.join(sized(repeated), same, "left_semi").dropDuplicates([id_col, "_own"]).drop("_own")
+    same = hashed[id_col].eqNullSafe(repeated["_id"]) & (hashed[own] == repeated["_hash"])
+    one_each = hashed.join(sized(repeated), same, "left_semi").dropDuplicates([id_col, own]).drop(own)
     return kept.unionByName(one_each)

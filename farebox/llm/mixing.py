@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import sized, store
+from farebox.llm.storage import sized, store, unused
 from farebox.llm.text import or_empty, word_count
 
 #: Rows of one source and size that are ranked together; more are dealt to several groups.
@@ -154,8 +154,8 @@ def take_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     Rows that repeat id and text are taken alike.
     """
     mix = mix_sources(docs, id_col=id_col, text_col=text_col, **options)
-    mix = store(mix.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max("copies").alias("_copies")))
-    hashed = docs.withColumn("_own", F.xxhash64(or_empty(F.col(text_col))))
-    met = hashed.join(sized(mix), hashed[id_col].eqNullSafe(mix["_id"]) & (hashed["_own"] == mix["_hash"]))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))
-    return met.withColumn("_copy", copies).select(*(hashed[f"`{c}`"] for c in docs.columns))
+    own, times, copy = (unused(docs, name) for name in ("_own", "_times", "_copy"))
+    mix = store(mix.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.max("copies").cast("int").alias(times)))
+    hashed = docs.withColumn(own, F.xxhash64(or_empty(F.col(text_col))))
+    met = hashed.join(sized(mix), hashed[id_col].eqNullSafe(mix["_id"]) & (hashed[own] == mix["_hash"]))
+    return met.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(times)))).select(*(hashed[f"`{c}`"] for c in docs.columns))

@@ -49,3 +49,11 @@ def sized(stored: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
     A larger table joins as the planner chooses, with a shuffle.
     """
     return F.broadcast(stored) if estimated_bytes(stored) <= most else stored
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """A name for a helper column that ``df`` does not have yet."""
+    held = {c.lower() for c in df.columns}
+    while name in held:
+        name += "_"
+    return name

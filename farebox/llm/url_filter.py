@@ -11,6 +11,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.storage import unused
 from farebox.llm.text import ascii_lower, or_empty
 
 ALLOW, BLOCK = "allow", "block"
@@ -116,15 +117,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], *, url_col: str = "ur
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
     urls = pages.withColumns({"host": host, "path": path})
-    urls = urls.withColumn("_listed", listed_rule(F.col("host"), F.col("path"), rules))
+    by_list, by_mining = unused(urls, "_listed"), unused(urls, "_mined")
+    urls = urls.withColumn(by_list, listed_rule(F.col("host"), F.col("path"), rules))
+    listed = F.col(by_list)
     tokens = url_tokens(F.col("host"), F.col("path"))
-    labelled = urls.where(F.col("_listed").isNotNull()).select(tokens.alias("tokens"), F.col("_listed.verdict").alias("verdict"))
-    mined = mined_verdict(tokens, mine_rules(labelled))
-    judged = urls.withColumn("_mined", F.when(F.col("_listed").isNull(), mined))
+    labelled = urls.where(listed.isNotNull()).select(tokens.alias("tokens"), listed["verdict"].alias("verdict"))
+    judged = urls.withColumn(by_mining, F.when(listed.isNull(), mined_verdict(tokens, mine_rules(labelled))))
+    mined = F.col(by_mining)
     return judged.withColumns(
         {
-            "rule": F.col("_listed.rule"),
-            "verdict": F.coalesce("_listed.verdict", "_mined", F.lit(default)),
-            "verdict_by": F.when(F.col("_listed").isNotNull(), "listed").when(F.col("_mined").isNotNull(), "mined").otherwise("default"),
+            "rule": listed["rule"],
+            "verdict": F.coalesce(listed["verdict"], mined, F.lit(default)),
+            "verdict_by": F.when(listed.isNotNull(), "listed").when(mined.isNotNull(), "mined").otherwise("default"),
         }
-    ).drop("_listed", "_mined")
+    ).drop(by_list, by_mining)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import partial
 
+from farebox.llm import exact_copies
 from farebox.llm.exact_copies import drop_copies, mark_copies
+from farebox.llm.hot_keys import join_hot
+from farebox.llm.mixing import take_copies
 from pyspark.sql import functions as F
 
 from tests.llm.build import SCHEMA, documents
@@ -25,6 +29,22 @@ def test_marks_agree_with_grouping_by_text(spark):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in marked} == expected(TEXTS * 3)
 
 
+def test_marks_without_broadcasting_all_repeated_hashes(spark, monkeypatch):
+    split = partial(join_hot, hot_keys=4)
+    monkeypatch.setattr(exact_copies, "join_counted", split)
+    texts = TEXTS * 2 + ["hot"] * 60
+    marked = mark_copies(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in marked} == expected(texts) and len(marked) == len(texts)
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    # Made-up values in columns that carry the names of helper columns.
+    docs = documents(spark, ["a", "a ", "b"]).withColumns({c: F.concat(F.lit(c), "doc_id") for c in ("_own", "_times", "_copy", "_hash", "_id", "_kept")})
+    for kept in (drop_copies(docs), take_copies(docs)):
+        assert kept.columns == docs.columns and kept.count() > 1
+        assert all(r[c] == f"{c}{r.doc_id}" for r in kept.collect() for c in docs.columns[5:])
+
+
 def test_texts_that_only_share_a_hash_stay_apart(spark):
     weak = lambda text: F.unhex(F.lpad(F.hex(F.length(text) % 3), 2, "0"))
     marked = mark_copies(documents(spark, TEXTS * 2), hash_of=weak).collect()

@@ -86,3 +86,8 @@ def test_no_pages_and_no_labels(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert judge_urls(pages, RULES).count() == 0
     assert judge_urls(spark.createDataFrame([(1, "http://a.b/c")], pages.schema), ()).first().verdict_by == "default"
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x", "own", "also")], "page_id long, url string, _listed string, _mined string")
+    assert judge_urls(pages, RULES).select("_listed", "_mined").first() == ("own", "also")
