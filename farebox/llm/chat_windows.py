@@ -35,6 +35,28 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def turn_windows(turns: Column, budget: int, history: int) -> Column:
+    """For every turn of a conversation the window that it is new in, counted from 0.
+
+    Turns are placed one after another. A window is full when the next turn would
+    take the running sum over the budget; each window but the first keeps room
+    for the history. The opening system turn takes room in every window.
+    """
+    system = turns[0]["role"] == "system"
+    room = F.lit(budget) - F.when(system, turns[0]["tokens"]).otherwise(0)
+    own = F.transform(turns, lambda t, i: F.when(~(system & (i == 0)), t["tokens"]))  # null: the system turn
+
+    def place(state: Column, tokens: Column) -> Column:
+        used, part = state["used"], state["part"]
+        fits = used.isNull() | tokens.isNull() | (used + tokens <= room)
+        part = F.when(fits, part).otherwise(part + 1)
+        used = F.when(tokens.isNull(), used).when(fits, F.coalesce(used, F.lit(0)) + tokens).otherwise(history + tokens)
+        return F.struct(used.alias("used"), part.alias("part"), F.concat(state["parts"], F.array(part)).alias("parts"))
+
+    none = F.struct(F.lit(None).cast("long").alias("used"), F.lit(0).cast("long").alias("part"), F.array().cast("array<long>").alias("parts"))
+    return F.aggregate(own, none, place, lambda state: state["parts"])
+
+
 def format_windows(
     turns: DataFrame, *, budget: int = 1024, history: int = 256, target_role: str = "assistant", tokens_col: str | None = None
 ) -> DataFrame:
@@ -42,8 +64,8 @@ def format_windows(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. The tokens of a
     text are estimated from its characters; ``tokens_col`` names a column with
-    exact counts, if there is one. Roles and markers don't count. Prefix sums of
-    the turns' token counts place every turn in one window; a turn is never
+    exact counts, if there is one. Roles and markers don't count. Running sums of
+    the turns' token counts fill one window after another; a turn is never
     split. A window can exceed the budget only through a single turn that is
     longer than what the system turn and the history leave. Each window begins
     with the conversation's opening system turn, if it has one, and every
@@ -59,24 +81,18 @@ def format_windows(
     role, then text; null numbers come first; rows without a ``conv_id`` form one
     conversation. An empty table gives no windows. Other columns are not read.
     """
-    told = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    so_far = told.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("conv_id")
+    so_far = whole.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     text = or_empty(F.col("text"))
     tokens = F.coalesce(F.col(tokens_col).cast("long"), about_tokens(text)) if tokens_col else about_tokens(text)
-    t = turns.select("conv_id", "turn", or_empty(F.col("role")).alias("role"), text.alias("text"), tokens.alias("tokens"))
-    t = t.withColumn("pos", F.row_number().over(told))
-    t = t.withColumn("system", (F.col("pos") == 1) & (F.col("role") == "system"))
-    t = t.withColumn("opening", F.first(F.when(F.col("system"), F.col("tokens"))).over(so_far))
+    turn = F.struct("turn", or_empty(F.col("role")).alias("role"), text.alias("text"), tokens.alias("tokens"))
+    t = turns.select("conv_id", turn.alias("turn")).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    t = t.withColumn("places", turn_windows(F.col("turns"), budget, history))
+    t = t.select("conv_id", F.posexplode(F.arrays_zip("turns", "places")).alias("pos", "t"))
+    t = t.select("conv_id", "pos", "t.turns.role", "t.turns.text", "t.turns.tokens", F.col("t.places").alias("part"))
+    t = t.withColumn("system", (F.col("pos") == 0) & (F.col("role") == "system"))
     t = t.withColumn("own", F.when(F.col("system"), 0).otherwise(F.col("tokens")))
     t = t.withColumn("upto", F.sum("own").over(so_far))
-    # Turns of up to half the room that begin in the same half fit together; a longer turn stands alone.
-    half = F.greatest(F.lit(1), F.floor((F.lit(budget - history) - F.coalesce("opening", F.lit(0))) / 2))
-    t = t.withColumn("long", F.col("own") > half).withColumn("half", F.floor((F.col("upto") - F.col("own")) / half))
-    first_own = F.col("pos") <= F.when(F.col("opening").isNull(), 1).otherwise(2)
-    opens = F.col("long") | F.lag("long").over(told) | (F.col("half") != F.lag("half").over(told))
-    t = t.withColumn("opens", F.when(first_own | ~opens, 0).otherwise(1))
-    t = t.withColumn("part", F.sum("opens").over(so_far))
     t = t.withColumn("parts", F.max("part").over(whole))
     t = t.withColumn("part_end", F.max("upto").over(Window.partitionBy("conv_id", "part")))
     recent = (F.col("part") < F.col("parts")) & (F.col("part_end") - F.col("upto") + F.col("own") <= history)

@@ -70,7 +70,33 @@ def test_text_without_spaces_keeps_to_the_budget(spark):
         own = [w for w in windows if w.conv_id == conv]
         assert len(own) > 1 and max(w.n_turns for w in own) * len(text) / 4 <= 1024  # a token has four characters at most here
     exact = format_windows(turns, budget=500, history=0, tokens_col="n_tokens").collect()
-    assert {w.n_turns for w in exact} == {5} and len(exact) == 16
+    assert {w.n_turns for w in exact} == {10} and len(exact) == 8
+
+
+def test_windows_are_filled_turn_by_turn(spark):
+    """Made-up turns of known size, some longer than a window, against packing in plain Python."""
+    rng, budget, history = random.Random(9), 100, 30
+    told = {c: [rng.choice([1, 7, 20, 45, 130]) for _ in range(rng.randrange(1, 60))] for c in range(20)}
+    rows = [(c, i, "system" if i == 0 and c % 2 else "user", str(i), n) for c, sizes in told.items() for i, n in enumerate(sizes)]
+    windows = format_windows(spark.createDataFrame(rows, f"{SCHEMA}, n long"), budget=budget, history=history, tokens_col="n").collect()
+    for conv, sizes in told.items():
+        first = conv % 2
+        room = budget - sizes[0] * first
+        packed, used = [[]], 0
+        for i in range(first, len(sizes)):
+            if packed[-1] and used + sizes[i] > room:
+                packed.append([])
+                used = history
+            packed[-1].append(i)
+            used += sizes[i]
+        new = [own[0] for own in packed if own]
+        for i, own in enumerate(packed[1:], 1):
+            start = new[i]  # the history comes from the turns that are new in the window before
+            while start > new[i - 1] and sum(sizes[start - 1 : new[i]]) <= history:
+                start -= 1
+            own[:0] = range(start, new[i])
+        found = sorted((w.window, [int(p.split(TEXT)[1].removesuffix(END)) for p in w.formatted.split(TURN)[1:]]) for w in windows if w.conv_id == conv)
+        assert [turns for _, turns in found] == [[0] * first + own for own in packed]
 
 
 def test_repeated_numbers_null_ids_and_no_turns(spark):
