@@ -1,8 +1,10 @@
 """Repeated passages: byte strings of 50 bytes or more that an earlier document already has.
 
-The work goes in three steps. Every window of 50 bytes is named by an anchor,
-the lowest hash among its 24-byte grams, so equal windows have equal anchors.
-Anchors that occur in one document only are settled by that. Around the others,
+The work goes in four steps. Of documents with the same text only the first is
+compared, since the others go whole. Every window of 50 bytes is named by an
+anchor, the 16-byte gram in it with the lowest hash, so equal windows have equal
+anchors. They also agree in the gram before or the gram after the anchor, so
+anchors for which no other document has one of these are settled by that. Around the others,
 short pieces of text are cut out, and Burrows-Wheeler transforms of these pieces
 find which windows are equal, byte by byte.
 
@@ -22,95 +24,163 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from farebox.llm.buckets import groups
 from farebox.llm.byte_bpe import slices
+from farebox.llm.exact_copies import content_hash
+from farebox.llm.hot_keys import join_counted
 from farebox.llm.storage import sized, store
 from farebox.llm.text import or_empty
 
 #: Bytes of a repeated string, and of the grams that name it.
-LENGTH, GRAM = 50, 24
-#: Most windows in one piece of text.
+LENGTH, GRAM = 50, 16
+#: From an anchor to the grams beside it. Of the 34 other bytes of a window, at least 17 lie on one side.
+ASIDE = (LENGTH - GRAM) // 2
+#: A run of windows with one anchor is cut once it has this many; it is never longer than twice that.
 PIECE_WINDOWS = 64
+#: Text whose runs one task compares, and runs that are sent together.
+PART_BYTES, SENT_RUNS = 64 << 20, 1 << 19
 #: Parts whose transforms are built apart and then merged.
 SHARDS = 4
 #: Bytes by which a round of merging refines the order.
 SYMBOL = 3
 BYTE_HASH = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 STEPS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
+LOW = np.uint64((1 << 32) - 1)
+#: What is sent of a run, with the number of bytes.
+SENT = {"start": 4, "windows": 1, "name": 5, "before": 2, "after": 2}
 
 
-def anchored_runs(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: text, first window, number of windows and anchor."""
+def anchored_runs(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
+    """Runs of neighbouring windows with one anchor.
+
+    Gives the ``owner`` (index of the text), first window (``start``), number of
+    ``windows``, ``anchor``, the grams ``before`` and ``after`` it, and whether
+    the anchor stands at ``several`` places of the run, as in periodic text.
+    Among equal hashes the leftmost gram of a window is its anchor.
+    """
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(lengths)
     data = np.frombuffer(b"".join(texts), np.uint8)
     n = len(data) - LENGTH + 1
     if n < 1:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    hashes, eight = BYTE_HASH[data], None
+        return {k: np.zeros(0, np.int64) for k in ("owner", "start", "windows", "several")} | {k: np.zeros(0, np.uint64) for k in ("anchor", "before", "after")}
+    gram = BYTE_HASH[data]
     for width, by in zip((1, 2, 4, 8), STEPS):
-        if width == 8:
-            eight = hashes
-        hashes = hashes[:-width] * by + hashes[width:]
-    least = hashes[: -(GRAM - 16)] * STEPS[4] + eight[16:]
-    least ^= least >> np.uint64(31)
-    least *= STEPS[0]
-    least ^= least >> np.uint64(32)
-    for width in (1, 2, 4, 8):
+        gram = gram[:-width] * by + gram[width:]
+    gram ^= gram >> np.uint64(31)
+    gram *= STEPS[4]
+    gram ^= gram >> np.uint64(32)
+    least = (gram & ~LOW) | np.arange(len(gram), dtype=np.uint64)
+    for width in (1, 2, 4, 8, 16, LENGTH - GRAM + 1 - 32):
         least = np.minimum(least[:-width], least[width:])
-    last = LENGTH - GRAM + 1 - 16
-    least = np.minimum(least[:-last], least[last:])
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
-    inside = owner[:n] == owner[LENGTH - 1 :]
-    place = np.arange(n) - (np.cumsum(lengths) - lengths)[owner[:n]]
-    begins = place % PIECE_WINDOWS == 0
-    begins[1:] |= least[1:] != least[:-1]
-    begins &= inside
-    ends = np.append(begins[1:] | ~inside[1:], True) & inside
-    first = np.flatnonzero(begins)
-    return owner[first], place[first], np.flatnonzero(ends) - first + 1, least[first]
+    edge = np.ones(n + 1, bool)
+    np.not_equal(least[1:], least[:-1], out=edge[1:-1])
+    long = lengths >= LENGTH
+    edge[(ends - lengths)[long]] = edge[ends[long] - LENGTH + 1] = True
+    start = np.flatnonzero(edge)
+    windows, start = np.diff(start), start[:-1]
+    owner = np.searchsorted(ends, start, "right")
+    inside = start + LENGTH <= ends[owner]
+    start, windows, owner = start[inside], windows[inside], owner[inside]
+    place = (least[start] & LOW).astype(np.int64)
+    anchor = gram[place]
+    new = np.append(True, (owner[1:] != owner[:-1]) | (anchor[1:] != anchor[:-1]))[: len(start)]
+    chunk = (start - start[new][np.cumsum(new) - 1]) // PIECE_WINDOWS
+    first = np.flatnonzero(new | np.append(True, chunk[1:] != chunk[:-1])[: len(start)])
+    place = place[first]
+    return {
+        "owner": owner[first], "start": start[first] - (ends - lengths)[owner[first]],
+        "windows": np.add.reduceat(windows, first) if len(first) else windows, "anchor": anchor[first],
+        "before": gram[np.maximum(place - ASIDE, 0)], "after": gram[np.minimum(place + ASIDE, len(gram) - 1)],
+        "several": np.diff(np.append(first, len(start))) > 1,
+    }
+
+
+def in_several(key: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whether the key of each entry comes with more than one row."""
+    if not len(key):
+        return np.zeros(0, bool)
+    order = np.argsort(key)
+    begins = np.flatnonzero(np.append(True, np.diff(key[order]) != 0))
+    several = np.minimum.reduceat(row[order], begins) != np.maximum.reduceat(row[order], begins)
+    out = np.empty(len(key), bool)
+    out[order] = np.repeat(several, np.diff(np.append(begins, len(order))))
+    return out
 
 
-def shared_anchors(docs: DataFrame) -> DataFrame:
-    """Runs (``row``, ``start``, ``windows``, ``anchor``) whose anchor several of the ``docs`` have.
+def sent_runs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Runs of the documents, packed by part of the anchors' range.
 
-    ``docs`` has ``row`` and ``bytes``. Runs are sent packed, by part of the
-    anchors' range.
+    Each message lists its documents (``rows``) with their number of runs
+    (``counts``), and the runs byte by byte: all lowest bytes of a value first,
+    then the next, so that high bytes, which are mostly zero, shrink when sent.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = "part int, rows binary, start binary, windows binary, anchor binary"
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def message() -> pa.RecordBatch:
+        part, row = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+        order = np.argsort(part, kind="stable")
+        part, row, runs = part[order], row[order], np.concatenate([h[2] for h in held], axis=1)[:, order]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        out = []
+        for begin, end in zip(cuts, cuts[1:]):
+            own = row[begin:end]
+            first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+            counts = np.diff(np.append(first, len(own))).astype(np.uint32)
+            out.append((int(part[begin]), own[first].tobytes(), counts.tobytes(), runs[:, begin:end].tobytes()))
+        held.clear()
+        kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], names=["part", "rows", "counts", "runs"])
+
+    for batch in slices(batches):
+        found = anchored_runs(batch.column("bytes").to_pylist())
+        if not len(found["owner"]):
+            continue
+        found["windows"] = found["windows"] | (found["several"].astype(np.int64) << 7)
+        found["name"] = found["anchor"] // np.uint64(parts)
+        planes = [found[k].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T for k, width in SENT.items()]
+        part = (found["anchor"] % np.uint64(parts)).astype(np.int32)
+        held.append((part, batch.column("row").to_numpy()[found["owner"]], np.concatenate(planes)))
+        if sum(len(h[0]) for h in held) >= SENT_RUNS:
+            yield message()
+    if held:
+        yield message()
+
+
+def shared_runs(messages: pa.RecordBatch, parts: int) -> pa.RecordBatch:
+    """The runs of one part that may share a window with another document."""
+    row = np.repeat(*(np.frombuffer(b"".join(messages.column(name).to_pylist()), kind) for name, kind in (("rows", np.int64), ("counts", np.uint32))))
+    planes = np.concatenate([np.frombuffer(m, np.uint8).reshape(sum(SENT.values()), -1) for m in messages.column("runs").to_pylist()], axis=1)
+    run, at = {}, 0
+    for key, width in SENT.items():
+        run[key] = sum(planes[at + i].astype(np.int64) << (8 * i) for i in range(width))
+        at += width
+    told = in_several(run["name"] << 16 | run["before"], row) | in_several(run["name"] << 16 | run["after"], row)
+    several = run["windows"] >= 128
+    if several.any():
+        # Two runs may have picked different places of such an anchor, so the grams beside it tell nothing.
+        periodic = np.flatnonzero(np.isin(run["name"], np.unique(run["name"][several])))
+        told[periodic] = in_several(run["name"][periodic], row[periodic])
+    anchor = run["name"][told] * parts + messages.column("part")[0].as_py()
+    return pa.record_batch({
+        "row": row[told], "start": run["start"][told].astype(np.int32), "windows": (run["windows"][told] & 127).astype(np.int32), "anchor": anchor,
+    })
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            owner, start, windows, anchor = anchored_runs(batch.column("bytes").to_pylist())
-            rows = batch.column("row").to_numpy()[owner]
-            part = (anchor % np.uint64(parts)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            cuts = np.flatnonzero(np.diff(part[order])) + 1
-            own = [part[o[0]] for o in np.split(order, cuts)] if len(order) else []
-            columns = [
-                pa.array([values[o].tobytes() for o in np.split(order, cuts)] if len(order) else [], pa.binary())
-                for values in (rows, start.astype(np.uint32), windows.astype(np.uint8), anchor)
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), *columns], names=["part", "rows", "start", "windows", "anchor"])
-
-    def shared(rows: pa.RecordBatch) -> pa.RecordBatch:
-        row, start, windows, anchor = (
-            np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-            for name, kind in (("rows", np.int64), ("start", np.uint32), ("windows", np.uint8), ("anchor", np.uint64))
-        )
-        order = np.argsort(anchor)
-        begins = np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0))
-        sizes = np.diff(np.append(begins, len(order)))
-        several = np.minimum.reduceat(row[order], begins) != np.maximum.reduceat(row[order], begins)
-        told = order[np.repeat(several, sizes)]
-        return pa.record_batch({
-            "row": row[told], "start": start[told].astype(np.int32), "windows": windows[told].astype(np.int32), "anchor": anchor[told].view(np.int64),
-        })
+
+def shared_anchors(docs: DataFrame) -> DataFrame:
+    """Runs (``row``, ``start``, ``windows``, ``anchor``) around which several of the ``docs`` (``row``, ``bytes``) may agree.
+
+    There are as many parts as the session has shuffle partitions, and more for
+    large tables, so what one task holds doesn't grow with them.
+    """
+    size = docs.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in groups(batches, ["part"]):
             for begin, end in zip(starts, starts[1:]):
-                yield shared(rows.slice(begin, end - begin))
+                yield shared_runs(rows.slice(begin, end - begin), parts)
 
-    sent = docs.mapInArrow(pack, packed).repartition(parts, "part").sortWithinPartitions("part")
+    sent = docs.mapInArrow(lambda batches: sent_runs(batches, parts), "part int, rows binary, counts binary, runs binary")
+    sent = sent.repartition(parts, "part").sortWithinPartitions("part")
     return sent.mapInArrow(unpack, "row long, start int, windows int, anchor long")
 
 
@@ -192,33 +262,33 @@ def first_holders(pieces: Sequence[bytes], first: np.ndarray) -> list[list[dict]
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """For each ``row`` of ``docs`` (``row``, ``id``, ``bytes``), the byte ranges that a smaller id has too."""
+    """For each document of ``docs`` (``row``, ``id``, ``bytes``), the byte ranges that a smaller id has too."""
     runs = shared_anchors(docs.select("row", "bytes")).groupBy("row").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
+    holding = store(docs.join(runs, "row"))
     cut = lambda r: F.struct(r["start"].alias("start"), r["anchor"].alias("anchor"), F.substring(F.col("bytes"), r["start"] + 1, r["windows"] + LENGTH - 1).alias("piece"))
-    pieces = store(docs.join(runs, "row").select("row", "id", F.explode(F.transform("runs", cut)).alias("at")).select("row", "id", "at.*", F.xxhash64("at.piece").alias("name")))
-    distinct = store(pieces.groupBy("anchor", "name", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last")))
-    texts = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"))
-    known = "array<struct<offset:int,windows:int,least:bigint>>"
+    pieces = holding.select("row", "id", F.explode(F.transform("runs", cut)).alias("at")).select("row", "id", "at.*")
+    distinct = pieces.groupBy("anchor", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last")).withColumn("name", F.xxhash64("piece"))
+    kind = pa.list_(pa.struct([("offset", pa.int32()), ("windows", pa.int32()), ("least", pa.int64())]))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, starts in groups(batches, ["anchor"]):
             rows = rows.slice(0, starts[-1])
-            found = first_holders(rows.column("piece").to_pylist(), rows.column("first").to_numpy())
-            last = rows.column("last").to_pylist()
-            told = [i for i, held in enumerate(found) if any(h["least"] < last[i] for h in held)]
-            kind = pa.list_(pa.struct([("offset", pa.int32()), ("windows", pa.int32()), ("least", pa.int64())]))
-            own = rows.take(pa.array(told, pa.int64()))
-            yield pa.RecordBatch.from_arrays([own.column("anchor"), own.column("name"), pa.array([found[i] for i in told], kind)], names=["anchor", "name", "held"])
-
-    several = distinct.join(texts.where("texts > 1"), "anchor").drop("texts").repartition("anchor").sortWithinPartitions("anchor")
-    several = several.mapInArrow(compared, f"anchor long, name long, held {known}")
-    whole = F.array(F.struct(F.lit(0).alias("offset"), (F.length("piece") - LENGTH + 1).alias("windows"), F.col("first").alias("least"))).cast(known)
-    single = distinct.where("first < last").join(texts.where("texts = 1"), "anchor").select("anchor", "name", whole.alias("held"))
-    held = store(several.unionByName(single))
+            first, last = (rows.column(name).to_numpy() for name in ("first", "last"))
+            sizes = np.diff(starts)
+            alone = np.repeat(sizes == 1, sizes)
+            several, single = np.flatnonzero(~alone), np.flatnonzero(alone & (first < last))
+            found = first_holders(rows.column("piece").take(pa.array(several)).to_pylist(), first[several]) if len(several) else []
+            told = [(i, held) for i, held in zip(several.tolist(), found) if any(h["least"] < last[i] for h in held)]
+            told += [(i, [{"offset": 0, "windows": len(rows.column("piece")[i].as_py()) - LENGTH + 1, "least": int(first[i])}]) for i in single.tolist()]
+            own = rows.take(pa.array([i for i, _ in told], pa.int64()))
+            yield pa.RecordBatch.from_arrays([own.column("anchor"), own.column("name"), pa.array([held for _, held in told], kind)], names=["anchor", "name", "held"])
+
+    held = store(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "anchor long, name long, held array<struct<offset:int,windows:int,least:bigint>>"))
     earlier = F.filter("held", lambda h: h["least"] < F.col("id"))
     span = lambda h: F.struct((F.col("start") + h["offset"]).alias("begin"), (F.col("start") + h["offset"] + h["windows"] + LENGTH - 1).alias("end"))
-    found = pieces.drop("piece").join(held, ["anchor", "name"]).select("row", F.explode(F.transform(earlier, span)).alias("range"))
-    return found.groupBy("row").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
+    named = pieces.select("row", "id", "start", "anchor", F.xxhash64("piece").alias("name"))
+    found = named.join(held, ["anchor", "name"]).select("row", "id", F.explode(F.transform(earlier, span)).alias("range"))
+    return found.groupBy("row", "id").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -234,11 +304,12 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     gives an empty result. Other columns are not read.
     """
     text = or_empty(F.col(text_col))
-    rows = docs.select(
-        F.col(id_col).alias("_id"), F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)).alias("id"),
-        F.xxhash64(F.col(id_col), text).alias("row"), F.encode(text, "UTF-8").alias("bytes"),
+    texts = docs.select(
+        F.col(id_col).alias("_id"), F.coalesce(F.col(id_col), F.lit((1 << 63) - 1)).alias("id"), F.encode(text, "UTF-8").alias("bytes"), content_hash(text).alias("hash"),
     )
-    ranges = store(repeated_ranges(rows.select("row", "id", "bytes")))
+    copied = store(texts.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").drop("last"))
+    rows = join_counted(texts, copied, "hash", "n", "left").select("_id", "id", "bytes", F.xxhash64("id", "hash").alias("row"), F.coalesce(F.col("first") < F.col("id"), F.lit(False)).alias("copy"))
+    ranges = store(repeated_ranges(rows.where("not copy").select("row", "id", "bytes")))
     schema = StructType([
         StructField(id_col, docs.schema[id_col].dataType), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType()),
     ])
@@ -246,7 +317,9 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = []
-            for data, ranges in zip(batch.column("bytes").to_pylist(), batch.column("ranges").to_pylist()):
+            for data, copy, ranges in zip(*(batch.column(name).to_pylist() for name in ("bytes", "copy", "ranges"))):
+                if copy and len(data) >= LENGTH:
+                    ranges = [{"begin": 0, "end": len(data)}]
                 spans: list[list[int]] = []
                 for r in ranges or ():
                     if spans and r["begin"] <= spans[-1][1]:
@@ -259,4 +332,4 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("_id"), *(pa.array(x, k) for x, k in zip(zip(*found), kinds))], names=schema.names)
 
-    return rows.select("_id", "row", "bytes").join(sized(ranges), "row", "left").select("_id", "bytes", "ranges").mapInArrow(removed, schema)
+    return rows.join(sized(ranges), ["row", "id"], "left").select("_id", "bytes", "copy", "ranges").mapInArrow(removed, schema)
