@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from farebox.llm.buckets import groups
 from farebox.llm.byte_bpe import slices
@@ -41,6 +40,8 @@ PART_BYTES, SENT_RUNS = 64 << 20, 1 << 19
 SHARDS = 4
 #: Bytes by which a round of merging refines the order.
 SYMBOL = 3
+#: Size of a stretch that reaches to the end of any text.
+TO_END = 1 << 30
 BYTE_HASH = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
 STEPS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 LOW = np.uint64((1 << 32) - 1)
@@ -193,14 +194,17 @@ def transform(text: np.ndarray) -> np.ndarray:
 
 def symbols(shards: Sequence[np.ndarray], orders: Sequence[np.ndarray], width: int) -> np.ndarray:
     """For every suffix of every shard, in its order, the ``width`` bytes before it as one number, small where possible."""
+    held = np.flatnonzero(np.bincount(np.concatenate(shards), minlength=256))
+    code = np.zeros(256, np.int32)
+    code[held] = np.arange(len(held))
     before = []
     for text, order in zip(shards, orders):
-        joined = np.zeros(len(text), np.int32)
+        coded, joined = code[text], np.zeros(len(text), np.int32)
         for back in range(width, 0, -1):
-            joined = (joined << 8) | np.roll(text, back)
+            joined = joined * len(held) + np.roll(coded, back)
         before.append(joined[order])
     before = np.concatenate(before)
-    used = np.zeros(1 << (8 * width), bool)
+    used = np.zeros(len(held) ** width, bool)
     used[before] = True
     ranks = np.cumsum(used, dtype=np.int32) - 1
     return ranks[before].astype(np.uint16 if ranks[-1] < 1 << 16 else np.int32)
@@ -262,8 +266,12 @@ def first_holders(pieces: Sequence[bytes], first: np.ndarray) -> list[list[dict]
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """For each document of ``docs`` (``row``, ``id``, ``bytes``), the byte ranges that a smaller id has too."""
-    runs = shared_anchors(docs.select("row", "bytes")).groupBy("row").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
+    """What a smaller id has too, for each document of ``docs`` (``row``, ``id``, ``bytes``) where it isn't nothing.
+
+    ``n_removed`` counts its bytes; ``gaps`` lists the stretches before, between and after it.
+    """
+    shared = store(shared_anchors(docs.select("row", "bytes")))
+    runs = shared.groupBy("row").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
     holding = store(docs.join(runs, "row"))
     cut = lambda r: F.struct(r["start"].alias("start"), r["anchor"].alias("anchor"), F.substring(F.col("bytes"), r["start"] + 1, r["windows"] + LENGTH - 1).alias("piece"))
     pieces = holding.select("row", "id", F.explode(F.transform("runs", cut)).alias("at")).select("row", "id", "at.*")
@@ -288,7 +296,25 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     span = lambda h: F.struct((F.col("start") + h["offset"]).alias("begin"), (F.col("start") + h["offset"] + h["windows"] + LENGTH - 1).alias("end"))
     named = pieces.select("row", "id", "start", "anchor", F.xxhash64("piece").alias("name"))
     found = named.join(held, ["anchor", "name"]).select("row", "id", F.explode(F.transform(earlier, span)).alias("range"))
-    return found.groupBy("row", "id").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
+    gap = pa.list_(pa.struct([("begin", pa.int32()), ("size", pa.int32())]))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            removed, gaps = [], []
+            for ranges in batch.column("ranges").to_pylist():
+                spans: list[list[int]] = []
+                for r in ranges:
+                    if spans and r["begin"] <= spans[-1][1]:
+                        spans[-1][1] = max(spans[-1][1], r["end"])
+                    else:
+                        spans.append([r["begin"], r["end"]])
+                removed.append(sum(end - begin for begin, end in spans))
+                begins = [0, *(end for _, end in spans)]
+                gaps.append([{"begin": b, "size": e - b} for b, e in zip(begins, [*(b for b, _ in spans), begins[-1] + TO_END])])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("id"), pa.array(removed, pa.int64()), pa.array(gaps, gap)], names=["row", "id", "n_removed", "gaps"])
+
+    ranges = found.groupBy("row", "id").agg(F.sort_array(F.collect_set("range")).alias("ranges"))
+    return ranges.mapInArrow(merged, "row long, id long, n_removed long, gaps array<struct<begin:int,size:int>>")
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -310,26 +336,15 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     copied = store(texts.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").drop("last"))
     rows = join_counted(texts, copied, "hash", "n", "left").select("_id", "id", "bytes", F.xxhash64("id", "hash").alias("row"), F.coalesce(F.col("first") < F.col("id"), F.lit(False)).alias("copy"))
     ranges = store(repeated_ranges(rows.where("not copy").select("row", "id", "bytes")))
-    schema = StructType([
-        StructField(id_col, docs.schema[id_col].dataType), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType()),
-    ])
-
-    def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = []
-            for data, copy, ranges in zip(*(batch.column(name).to_pylist() for name in ("bytes", "copy", "ranges"))):
-                if copy and len(data) >= LENGTH:
-                    ranges = [{"begin": 0, "end": len(data)}]
-                spans: list[list[int]] = []
-                for r in ranges or ():
-                    if spans and r["begin"] <= spans[-1][1]:
-                        spans[-1][1] = max(spans[-1][1], r["end"])
-                    else:
-                        spans.append([r["begin"], r["end"]])
-                begins = [0, *(end for _, end in spans)]
-                kept = b"".join(data[b:e] for b, e in zip(begins, [*(b for b, _ in spans), len(data)]))
-                found.append((len(data), len(data) - len(kept), len(spans), kept))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("_id"), *(pa.array(x, k) for x, k in zip(zip(*found), kinds))], names=schema.names)
-
-    return rows.join(sized(ranges), ["row", "id"], "left").select("_id", "bytes", "copy", "ranges").mapInArrow(removed, schema)
+    marked = rows.join(sized(ranges), ["row", "id"], "left")
+    size = F.octet_length("bytes").cast("long")
+    whole, part = F.col("copy") & (size >= LENGTH), F.col("gaps").isNotNull()
+    # Joined as hexadecimal text, since there is no function that joins an array of binaries.
+    rest = F.unhex(F.array_join(F.transform("gaps", lambda g: F.hex(F.substring(F.col("bytes"), g["begin"] + 1, g["size"]))), ""))
+    return marked.select(
+        F.col("_id").alias(id_col),
+        size.alias("n_bytes"),
+        F.when(whole, size).when(part, F.col("n_removed")).otherwise(0).alias("n_removed"),
+        F.when(whole, 1).when(part, F.size("gaps") - 1).otherwise(0).cast("long").alias("n_spans"),
+        F.when(whole, F.lit(b"")).when(part, rest).otherwise(F.col("bytes")).alias("kept"),
+    )
