@@ -16,6 +16,10 @@ def components(links: DataFrame) -> DataFrame:
     each node, then downwards, until every component is a star around its root.
     The number of links never grows, and the rounds grow with the logarithm of a
     component's diameter. Links with a null end are left out.
+
+    A node may have a large part of all neighbours. What they are told is stored
+    apart, so it is sent to every task where it is small, and otherwise joined in
+    a shuffle of its own, whose large partitions adaptive execution splits.
     """
     stars = store(
         links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
@@ -27,9 +31,9 @@ def components(links: DataFrame) -> DataFrame:
             return stars
         before = state
         both = stars.select("node", F.col("root").alias("other")).union(stars.select("root", "node"))
-        least = both.groupBy("node").agg(F.least(F.first("node"), F.min("other")).alias("root"))
-        up = both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct()
-        lowest = up.groupBy("node").agg(F.min("root").alias("lowest"))
+        least = store(both.groupBy("node").agg(F.least(F.first("node"), F.min("other")).alias("root")))
+        up = store(both.where("other > node").join(least, "node").select(F.col("other").alias("node"), "root").distinct())
+        lowest = store(up.groupBy("node").agg(F.min("root").alias("lowest")))
         met = up.join(lowest, "node").select(
             F.explode(
                 F.array(

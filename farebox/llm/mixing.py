@@ -54,7 +54,8 @@ def document_rates(sizes: DataFrame, targets: DataFrame, most: float) -> DataFra
     have the form ``exp(tilt * size)``, at most ``most``; the tilts solve the
     convex dual problem. Newton steps over all sources at once find them, each
     step one aggregate over ``sizes``; a step that would leave the range known
-    to hold the tilt halves this range instead.
+    to hold the tilt halves this range instead. A search that ends short of a
+    target raises an error.
     """
     own = sizes.where("size > 0").join(sized(targets), sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     own = store(own)
@@ -82,6 +83,9 @@ def document_rates(sizes: DataFrame, targets: DataFrame, most: float) -> DataFra
         state = store(now.select("source", "target", "low", "high", F.when(F.col("done"), F.col("tilt")).otherwise(inside).alias("tilt"), "done"))
         if state.where("not done").isEmpty():
             break
+    else:
+        open_ = state.where("not done").count()
+        raise RuntimeError(f"{open_} sources are not within {TOLERANCE:.2%} of their targets after {MOST_STEPS} steps")
     tilts = state.select(F.col("source").alias("_source"), "tilt")
     return own.join(sized(tilts), F.col("source").eqNullSafe(F.col("_source"))).select("source", "size", "docs", "target", _rate(F.col("tilt"), most).alias("rate"))
 

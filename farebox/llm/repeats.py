@@ -10,6 +10,9 @@ find which windows are equal, byte by byte.
 
 Where all pieces around an anchor have the same text, no transform is built:
 grouping the pieces by their text already shows that all their windows are equal.
+An anchor with a great many different pieces, as at the end of a sentence that
+thousands of documents share, is dealt out window by window, so its pieces need
+not meet in one task. There, too, grouping by text tells which windows are equal.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ LENGTH, GRAM = 50, 16
 ASIDE = (LENGTH - GRAM) // 2
 #: A run of windows with one anchor is cut once it has this many; it is never longer than twice that.
 PIECE_WINDOWS = 64
+#: Different pieces around one anchor that a task compares; with more, each window becomes a piece of its own.
+ANCHOR_PIECES = 1000
 #: Text whose runs one task compares, and runs that are sent together.
 PART_BYTES, SENT_RUNS = 64 << 20, 1 << 19
 #: Parts whose transforms are built apart and then merged.
@@ -265,7 +270,25 @@ def first_holders(pieces: Sequence[bytes], first: np.ndarray) -> list[list[dict]
     return out
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
+def spread_pieces(pieces: DataFrame, runs: DataFrame, most: int) -> DataFrame:
+    """The ``pieces``, with those around an anchor of more than ``most`` different ones cut into single windows.
+
+    Each window gets a name of its own in place of the anchor's. ``runs`` has one row for each piece, without its text.
+    """
+    often = store(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most))
+    texts = join_counted(pieces, often, "anchor", "n").groupBy("anchor", F.xxhash64("piece").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    varied = texts.groupBy("anchor").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") > most)
+    marked = join_counted(pieces, store(varied), "anchor", "n", "left")
+    window = lambda i: F.substring("piece", i + 1, F.lit(LENGTH))
+    single = F.transform(
+        F.sequence(F.lit(0), F.octet_length("piece") - LENGTH),
+        lambda i: F.struct((F.col("start") + i).alias("start"), F.xxhash64("anchor", window(i)).alias("anchor"), window(i).alias("piece")),
+    )
+    whole = F.array(F.struct("start", "anchor", "piece"))
+    return marked.select("row", "id", F.explode(F.when(F.col("texts").isNull(), whole).otherwise(single)).alias("at")).select("row", "id", "at.*")
+
+
+def repeated_ranges(docs: DataFrame, anchor_pieces: int = ANCHOR_PIECES) -> DataFrame:
     """What a smaller id has too, for each document of ``docs`` (``row``, ``id``, ``bytes``) where it isn't nothing.
 
     ``n_removed`` counts its bytes; ``gaps`` lists the stretches before, between and after it.
@@ -275,6 +298,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     holding = store(docs.join(runs, "row"))
     cut = lambda r: F.struct(r["start"].alias("start"), r["anchor"].alias("anchor"), F.substring(F.col("bytes"), r["start"] + 1, r["windows"] + LENGTH - 1).alias("piece"))
     pieces = holding.select("row", "id", F.explode(F.transform("runs", cut)).alias("at")).select("row", "id", "at.*")
+    pieces = spread_pieces(pieces, shared, anchor_pieces)
     distinct = pieces.groupBy("anchor", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last")).withColumn("name", F.xxhash64("piece"))
     kind = pa.list_(pa.struct([("offset", pa.int32()), ("windows", pa.int32()), ("least", pa.int64())]))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from farebox.llm.buckets import compare_in_buckets, roots
+from farebox.llm.buckets import BLOCK_ROWS, compare_in_buckets, roots
 from farebox.llm.byte_bpe import slices
 from farebox.llm.components import components
 from farebox.llm.storage import sized, store
@@ -68,27 +68,39 @@ def segment_counts(fingerprints: Column) -> Column:
     return one.bitwiseOR(F.shiftleft(two, 1))
 
 
-def grid_masks(max_bits: int) -> list[int]:
-    """Which segment counts make up each grid: all ways to take two of ``max_bits + 2`` blocks of segments."""
+def shared_blocks(rows: int, max_bits: int) -> int:
+    """How many blocks make up a grid, so that a cell of evenly spread fingerprints never holds more than ``BLOCK_ROWS``.
+
+    In one segment, two random fingerprints have the same count in 3 of 8 cases.
+    """
+    shared = 2
+    while max_bits + shared < 32 and rows * (3 / 8) ** (32 * shared / (max_bits + shared)) > BLOCK_ROWS:
+        shared += 1
+    return shared
+
+
+def grid_masks(max_bits: int, shared: int = 2) -> list[int]:
+    """Which segment counts make up each grid: all ways to take ``shared`` of ``max_bits + shared`` blocks of segments."""
     blocks = []
-    for own in np.array_split(np.arange(32), max_bits + 2):
+    for own in np.array_split(np.arange(32), max_bits + shared):
         blocks.append(sum(3 << (2 * int(segment)) for segment in own))
-    masks = [a | b for a, b in combinations(blocks, 2)]
+    masks = [sum(chosen) for chosen in combinations(blocks, shared)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
+def linked_fingerprints(distinct: DataFrame, max_bits: int, shared: int | None = None) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_bits`` of one another.
 
     A fingerprint is embedded as its 32 segment counts. The Manhattan distance
     of two embeddings never exceeds the number of differing bits. So of
-    ``max_bits + 2`` blocks of segments, at least two have the same counts in
-    both, and the pair shares a cell of the grid over these two blocks. Within
-    each cell the differing bits are counted exactly. No near pair is missed;
+    ``max_bits + shared`` blocks of segments, at least ``shared`` have the same
+    counts in both, and the pair shares a cell of the grid over these blocks.
+    Large tables get more blocks, and so smaller cells. Within each cell the differing bits are counted exactly. No near pair is missed;
     instead of all pairs, each cell gives links from its rows to the first row
     they are connected with.
     """
-    cells = F.array(*(F.struct(F.lit(i).alias("grid"), F.col("counts").bitwiseAND(F.lit(m)).alias("cell")) for i, m in enumerate(grid_masks(max_bits))))
+    masks = grid_masks(max_bits, shared or shared_blocks(distinct.count(), max_bits))
+    cells = F.array(*(F.struct(F.lit(i).alias("grid"), F.col("counts").bitwiseAND(F.lit(m)).alias("cell")) for i, m in enumerate(masks)))
     rows = distinct.select("fingerprint", segment_counts(F.col("fingerprint")).alias("counts"))
     rows = rows.select("fingerprint", F.explode(cells).alias("at")).select("fingerprint", "at.grid", "at.cell")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -12,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from farebox.llm.buckets import compare_in_buckets, roots
+from farebox.llm.buckets import BLOCK_ROWS, compare_in_buckets, roots
 from farebox.llm.components import components
 from farebox.llm.storage import store
 
-#: Bits of a code, and bits that each of the index tables looks up.
+#: Bits of a code, and the fewest that an index table looks up.
 CODE_BITS, TABLE_BITS = 64, 8
+#: Estimated share of the pairs right at the limit that no table finds.
+MISSED = 0.08
 #: Vectors from which the rotation is learned.
 FITTED_VECTORS = 4096
 ROTATION_STEPS = 50
@@ -35,7 +38,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 class BinaryCodes:
-    """Iterative quantisation: the rotation of the principal axes that loses least when only signs are kept."""
+    """Iterative quantisation: the rotation of the principal axes that loses least when only signs are kept.
+
+    Vectors with fewer components than a code has bits get several rotations,
+    learned from different starts, so that every bit tells vectors apart.
+    """
 
     def __init__(self, sample: np.ndarray, seed: int = 0, min_cosine: float = 0.93) -> None:
         """Alternate between the signs for a rotation and the best rotation for these signs.
@@ -50,19 +57,40 @@ class BinaryCodes:
         self.mean = (weights * sample).sum(axis=0) / (weights.sum() + 1)
         centred = sample - self.mean
         _, _, axes = np.linalg.svd(np.sqrt(weights) * centred, full_matrices=False)
-        self.axes = axes[:CODE_BITS].T
-        flat = centred @ self.axes
-        rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(flat.shape[1], flat.shape[1])))
-        for _ in range(ROTATION_STEPS):
-            left, _, right = np.linalg.svd((weights * flat).T @ np.where(flat @ rotation >= 0, 1.0, -1.0))
-            rotation = left @ right
-        self.axes = self.axes @ rotation
+        axes = axes[:CODE_BITS].T
+        flat, rng, rotated = centred @ axes, np.random.default_rng(seed), []
+        for _ in range(math.ceil(CODE_BITS / axes.shape[1])):
+            rotation, _ = np.linalg.qr(rng.normal(size=(flat.shape[1], flat.shape[1])))
+            for _ in range(ROTATION_STEPS):
+                left, _, right = np.linalg.svd((weights * flat).T @ np.where(flat @ rotation >= 0, 1.0, -1.0))
+                rotation = left @ right
+            rotated.append(axes @ rotation)
+        self.axes = np.concatenate(rotated, axis=1)[:, :CODE_BITS]
 
     def encode(self, units: np.ndarray) -> np.ndarray:
-        bits = np.zeros((len(units), CODE_BITS), bool)
-        signs = (units - self.mean) @ self.axes >= 0
-        bits[:, : signs.shape[1]] = signs
-        return np.packbits(bits, axis=1, bitorder="little").view(np.int64)[:, 0]
+        return np.packbits((units - self.mean) @ self.axes >= 0, axis=1, bitorder="little").view(np.int64)[:, 0]
+
+
+def index_tables(rows: int, min_cosine: float) -> list[int]:
+    """The bits of a code that each index table looks up, as masks.
+
+    Tables get wider as the number of rows grows, so that a cell of evenly
+    spread codes never holds more than ``BLOCK_ROWS``. Wider tables find a pair
+    less often, so there are more of them. Signs differ in proportion to the
+    angle; this tells how many tables leave at most ``MISSED`` of the pairs
+    right at ``min_cosine`` unfound. Tables share no bits until all are used.
+    """
+    width = min(CODE_BITS, max(TABLE_BITS, math.ceil(math.log2(max(rows, 1) / BLOCK_ROWS))))
+    flip, bits = math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi, range(CODE_BITS + 1)
+    share = np.array([math.comb(CODE_BITS, n) * flip**n * (1 - flip) ** (CODE_BITS - n) for n in bits])
+    lost = 1 - np.array([math.comb(CODE_BITS - n, width) / math.comb(CODE_BITS, width) for n in bits])
+    rng, order, masks = np.random.default_rng(0), np.arange(CODE_BITS), []
+    while not masks or share @ lost ** len(masks) > MISSED:
+        if len(order) < width:
+            order = rng.permutation(CODE_BITS)
+        own, order = order[:width], order[width:]
+        masks.append(sum(1 << int(bit) for bit in own))
+    return [m - (m >> 63 << 64) for m in masks]
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -91,8 +119,8 @@ def link_vectors(
 ) -> DataFrame:
     """For every vector the number of others with the same label and a cosine of at least ``min_cosine``.
 
-    Each distinct vector gets a binary code. Every 8 bits of the code are an
-    index table: vectors that agree there in full become candidates, and their
+    Each distinct vector gets a binary code. Every index table looks up some
+    bits of it: vectors that agree there in full become candidates, and their
     cosine, in double precision, decides. A pair that several tables find counts
     in the first. No pair below ``min_cosine`` links; how many of the others are
     found depends on the codes (nearly all within 12 degrees, over 95% at 21).
@@ -129,10 +157,9 @@ def _linked(fine: DataFrame, codes: BinaryCodes, min_cosine: float) -> DataFrame
                 yield pa.RecordBatch.from_arrays([*own.columns, pa.array(found)], names=schema.names)
 
     classes = store(classes.mapInArrow(coded, schema).withColumn("node", F.xxhash64("_label", "_vector")))
-    tables = F.sequence(F.lit(0), F.lit(CODE_BITS // TABLE_BITS - 1))
-    looked_up = classes.withColumns({"table": F.explode(tables), "length": F.size("_vector")}).withColumn(
-        "part", F.expr(f"shiftrightunsigned(code, table * {TABLE_BITS}) & {(1 << TABLE_BITS) - 1}")
-    )
+    masks = index_tables(classes.count(), min_cosine)
+    cells = F.array(*(F.struct(F.lit(i).alias("table"), F.col("code").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(masks)))
+    looked_up = classes.withColumns({"at": F.explode(cells), "length": F.size("_vector")}).select("*", "at.*").drop("at")
 
     def near(group: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
         units = unit(_matrix(group.column("_vector")))
@@ -140,8 +167,8 @@ def _linked(fine: DataFrame, codes: BinaryCodes, min_cosine: float) -> DataFrame
         a, b = np.nonzero(linked)
         own, copies, node = (group.column(c).to_numpy() for c in ("code", "copies", "node"))
         differs, new = own[a] ^ own[b], np.ones(len(a), bool)
-        for earlier in range(group.column("table")[0].as_py()):
-            new &= (differs >> (earlier * TABLE_BITS)) & ((1 << TABLE_BITS) - 1) != 0
+        for earlier in masks[: group.column("table")[0].as_py()]:
+            new &= differs & earlier != 0
         found = np.bincount(a[new], copies[b[new]], len(own)).astype(np.int64)
         root = roots(linked)
         told = (found > 0) | (root != np.arange(len(root)))

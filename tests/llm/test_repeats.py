@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from farebox.llm.repeats import LENGTH, equal_strings, remove_repeats
+import pytest
+from farebox.llm.repeats import LENGTH, equal_strings, remove_repeats, repeated_ranges
 from pyspark.sql import functions as F
 
 from tests.llm.build import SCHEMA, documents
@@ -40,7 +41,10 @@ def texts() -> list[str | None]:
     return out
 
 
-def test_agrees_with_a_search_for_every_string(spark):
+@pytest.mark.parametrize("anchor_pieces", [1000, 3])
+def test_agrees_with_a_search_for_every_string(spark, monkeypatch, anchor_pieces):
+    """Also when common anchors are dealt out window by window."""
+    monkeypatch.setattr(repeated_ranges, "__defaults__", (anchor_pieces,))
     own = texts()
     found = remove_repeats(documents(spark, own)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == dict(enumerate(plain(own)))

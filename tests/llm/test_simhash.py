@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 from farebox.llm.buckets import compare_in_buckets
-from farebox.llm.simhash import drop_near_duplicates, grid_masks, linked_fingerprints, near_duplicates, segment_counts
+from farebox.llm.simhash import drop_near_duplicates, grid_masks, linked_fingerprints, near_duplicates, segment_counts, shared_blocks
 from pyspark.sql import functions as F
 
 from tests.llm.build import SCHEMA, documents, reached
@@ -45,9 +45,9 @@ def test_groups_agree_with_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == reached(range(len(own)), links)
 
 
-@pytest.mark.parametrize("block_rows", [1024, 4])
-def test_no_near_fingerprints_are_missed(spark, monkeypatch, block_rows):
-    """Also when frequent cells are cut into blocks."""
+@pytest.mark.parametrize(("block_rows", "shared"), [(1024, None), (4, None), (1024, 3), (1024, 4)])
+def test_no_near_fingerprints_are_missed(spark, monkeypatch, block_rows, shared):
+    """Also when frequent cells are cut into blocks, and with the smaller cells of large tables."""
     monkeypatch.setitem(compare_in_buckets.__kwdefaults__, "block_rows", block_rows)
     rng = random.Random(3)
     prints = {0, (1 << 64) - 1}
@@ -60,7 +60,7 @@ def test_no_near_fingerprints_are_missed(spark, monkeypatch, block_rows):
     signed = sorted(p - (p >> 63 << 64) for p in prints)
     pairs = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % (1 << 64)).bit_count() <= 4]
     rows = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
-    links = [tuple(r) for r in linked_fingerprints(rows, 4).collect()]
+    links = [tuple(r) for r in linked_fingerprints(rows, 4, shared).collect()]
     assert reached(signed, links) == reached(signed, pairs)
 
 
@@ -72,7 +72,8 @@ def test_segment_counts_bound_the_bit_distance(spark):
     assert counts.tolist() == [[(p >> 2 * s & 3).bit_count() for s in range(32)] for p in prints]
     for a, b in combinations(range(50), 2):
         assert np.abs(counts[a] - counts[b]).sum() <= (prints[a] ^ prints[b]).bit_count()
-    assert len(grid_masks(4)) == 15
+    assert len(grid_masks(4)) == 15 and len(grid_masks(4, 4)) == 70
+    assert [shared_blocks(n, 4) for n in (0, 1 << 20, 1 << 28, 1 << 32)] == [2, 2, 3, 4]
 
 
 def test_one_document_of_each_group_stays(spark):

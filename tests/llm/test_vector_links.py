@@ -5,7 +5,8 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from farebox.llm.vector_links import FITTED_VECTORS, BinaryCodes, link_vectors, unit
+import pytest
+from farebox.llm.vector_links import FITTED_VECTORS, BinaryCodes, index_tables, link_vectors, unit
 from pyspark.sql import functions as F
 
 from tests.llm.build import reached
@@ -88,3 +89,19 @@ def test_the_learned_rotation_balances_and_keeps_neighbours():
     plain = (vectors - codes.mean) @ np.linalg.svd(vectors - codes.mean, full_matrices=False)[2].T
     loss = lambda x: np.square(x / np.linalg.norm(x, axis=1, keepdims=True) - np.sign(x) / 8).sum()
     assert loss(flat) < loss(plain)
+
+
+@pytest.mark.parametrize(("dims", "cell_rows"), [(16, 8000), (64, 4000)])
+def test_wider_tables_have_small_cells_and_keep_their_recall(dims, cell_rows):
+    """Codes of few components repeat themselves in part, so their cells are larger."""
+    rng = np.random.default_rng(8)
+    vectors = unit(rng.normal(size=(4000, dims)))
+    codes = BinaryCodes(vectors)
+    aside = rng.normal(size=vectors.shape)
+    aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    own, near = codes.encode(vectors), codes.encode(0.935 * vectors + np.sqrt(1 - 0.935**2) * aside)
+    for rows in (0, 4_000_000, 60_000_000):
+        masks = index_tables(rows, 0.93)
+        assert np.any([(own ^ near) & m == 0 for m in masks], axis=0).mean() > 0.92
+        others = np.mean([((own ^ np.roll(own, i)) & m == 0).mean() for m in masks for i in range(1, 40)])
+        assert others * rows < cell_rows
