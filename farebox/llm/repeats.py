@@ -270,13 +270,13 @@ def first_holders(pieces: Sequence[bytes], first: np.ndarray) -> list[list[dict]
     return out
 
 
-def spread_pieces(pieces: DataFrame, runs: DataFrame, most: int) -> DataFrame:
+def spread_pieces(pieces: DataFrame, often: DataFrame, most: int) -> DataFrame:
     """The ``pieces``, with those around an anchor of more than ``most`` different ones cut into single windows.
 
-    Each window gets a name of its own in place of the anchor's. ``runs`` has one row for each piece, without its text.
+    Each window gets a name of its own in place of the anchor's. ``often`` holds
+    the pieces of all anchors that may have so many.
     """
-    often = store(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most))
-    texts = join_counted(pieces, often, "anchor", "n").groupBy("anchor", F.xxhash64("piece").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    texts = often.groupBy("anchor", F.xxhash64("piece").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     varied = texts.groupBy("anchor").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") > most)
     marked = join_counted(pieces, store(varied), "anchor", "n", "left")
     window = lambda i: F.substring("piece", i + 1, F.lit(LENGTH))
@@ -294,11 +294,13 @@ def repeated_ranges(docs: DataFrame, anchor_pieces: int = ANCHOR_PIECES) -> Data
     ``n_removed`` counts its bytes; ``gaps`` lists the stretches before, between and after it.
     """
     shared = store(shared_anchors(docs.select("row", "bytes")))
-    runs = shared.groupBy("row").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
+    often = store(shared.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > anchor_pieces).withColumn("often", F.lit(True)))
+    marked = join_counted(shared, often, "anchor", "n", "left")
+    runs = marked.groupBy("row").agg(F.collect_set(F.struct("start", "windows", "anchor", "often")).alias("runs"))
     holding = store(docs.join(runs, "row"))
     cut = lambda r: F.struct(r["start"].alias("start"), r["anchor"].alias("anchor"), F.substring(F.col("bytes"), r["start"] + 1, r["windows"] + LENGTH - 1).alias("piece"))
-    pieces = holding.select("row", "id", F.explode(F.transform("runs", cut)).alias("at")).select("row", "id", "at.*")
-    pieces = spread_pieces(pieces, shared, anchor_pieces)
+    pieces_of = lambda runs: holding.select("row", "id", F.explode(F.transform(runs, cut)).alias("at")).select("row", "id", "at.*")
+    pieces = spread_pieces(pieces_of(F.col("runs")), pieces_of(F.filter("runs", lambda r: r["often"])), anchor_pieces)
     distinct = pieces.groupBy("anchor", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last")).withColumn("name", F.xxhash64("piece"))
     kind = pa.list_(pa.struct([("offset", pa.int32()), ("windows", pa.int32()), ("least", pa.int64())]))
 
