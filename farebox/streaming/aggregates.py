@@ -27,7 +27,8 @@ BATCH = "batch"
 
 def _store_each_batch(path: str, finish: Callable[[DataFrame], DataFrame], fmt: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").format(fmt).save(join_path(path, f"{BATCH}={batch_id}"))
+        # A shuffle, not coalesce, which would make one task aggregate and hold the state of all partitions.
+        finish(batch).repartition(1).write.mode("overwrite").format(fmt).save(join_path(path, f"{BATCH}={batch_id}"))
 
     return write
 

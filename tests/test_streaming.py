@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farebox import queries
@@ -125,3 +126,16 @@ def test_the_lasting_checkpoint_folder_is_the_same_for_every_application(spark):
 
     assert lasting_checkpoint_dir(Unnamed) == "/shared/wh/_checkpoints"
     assert lasting_checkpoint_dir(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
+def test_each_batch_is_worked_out_in_as_many_tasks_as_it_has_partitions(spark, scratch):
+    """Only the answer's few rows meet in one task, which writes them as one file."""
+    def task(batch):
+        own = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+        return batch.select("id", own("id").alias("task"))
+
+    out = os.path.join(scratch, "batch_tasks")
+    aggregates._store_each_batch(out, task, "parquet")(spark.range(0, 80, 1, 4), 0)
+    stored = aggregates.current_result(spark, out)
+    assert stored.count() == 80 and stored.select("task").distinct().count() == 4
+    assert len(stored.inputFiles()) == 1
