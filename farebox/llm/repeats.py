@@ -17,7 +17,8 @@ not meet in one task. There, too, grouping by text tells which windows are equal
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from farebox.llm.buckets import groups
 from farebox.llm.byte_bpe import slices
 from farebox.llm.exact_copies import content_hash
 from farebox.llm.hot_keys import join_counted
-from farebox.llm.storage import sized, store
+from farebox.llm.storage import short_lived, sized, store
 from farebox.llm.text import or_empty
 
 #: Bytes of a repeated string, and of the grams that name it.
@@ -41,6 +42,8 @@ PIECE_WINDOWS = 64
 ANCHOR_PIECES = 1000
 #: Text whose runs one task compares, and runs that are sent together.
 PART_BYTES, SENT_RUNS = 64 << 20, 1 << 19
+#: Text of pieces that are shuffled at once, and the most slices into which larger tables are cut for that.
+SLICE_BYTES, SLICES = 192 << 20, 6
 #: Parts whose transforms are built apart and then merged.
 SHARDS = 4
 #: Bytes by which a round of merging refines the order.
@@ -270,13 +273,12 @@ def first_holders(pieces: Sequence[bytes], first: np.ndarray) -> list[list[dict]
     return out
 
 
-def spread_pieces(pieces: DataFrame, often: DataFrame, most: int) -> DataFrame:
-    """The ``pieces``, with those around an anchor of more than ``most`` different ones cut into single windows.
+def spread_pieces(pieces: DataFrame, most: int) -> DataFrame:
+    """The stored ``pieces``, with those around an anchor of more than ``most`` different ones cut into single windows.
 
-    Each window gets a name of its own in place of the anchor's. ``often`` holds
-    the pieces of all anchors that may have so many.
+    Each window gets a name of its own in place of the anchor's.
     """
-    texts = often.groupBy("anchor", F.xxhash64("piece").alias("name")).agg(F.count(F.lit(1)).alias("n"))
+    texts = pieces.groupBy("anchor", F.xxhash64("piece").alias("name")).agg(F.count(F.lit(1)).alias("n"))
     varied = texts.groupBy("anchor").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).where(F.col("texts") > most)
     marked = join_counted(pieces, store(varied), "anchor", "n", "left")
     window = lambda i: F.substring("piece", i + 1, F.lit(LENGTH))
@@ -285,22 +287,33 @@ def spread_pieces(pieces: DataFrame, often: DataFrame, most: int) -> DataFrame:
         lambda i: F.struct((F.col("start") + i).alias("start"), F.xxhash64("anchor", window(i)).alias("anchor"), window(i).alias("piece")),
     )
     whole = F.array(F.struct("start", "anchor", "piece"))
-    return marked.select("row", "id", F.explode(F.when(F.col("texts").isNull(), whole).otherwise(single)).alias("at")).select("row", "id", "at.*")
+    return marked.select("row", "id", "slice", F.explode(F.when(F.col("texts").isNull(), whole).otherwise(single)).alias("at")).select("row", "id", "slice", "at.*")
 
 
-def repeated_ranges(docs: DataFrame, anchor_pieces: int = ANCHOR_PIECES) -> DataFrame:
+def repeated_ranges(docs: DataFrame, anchor_pieces: int = ANCHOR_PIECES, *, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """What a smaller id has too, for each document of ``docs`` (``row``, ``id``, ``bytes``) where it isn't nothing.
 
     ``n_removed`` counts its bytes; ``gaps`` lists the stretches before, between and after it.
+
+    Pieces are cut out once. On large tables they are compared slice by slice,
+    each with all pieces of its anchors, so that only a part of them is being
+    shuffled at any time.
     """
-    shared = store(shared_anchors(docs.select("row", "bytes")))
-    often = store(shared.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > anchor_pieces).withColumn("often", F.lit(True)))
-    marked = join_counted(shared, often, "anchor", "n", "left")
-    runs = marked.groupBy("row").agg(F.collect_set(F.struct("start", "windows", "anchor", "often")).alias("runs"))
-    holding = store(docs.join(runs, "row"))
-    cut = lambda r: F.struct(r["start"].alias("start"), r["anchor"].alias("anchor"), F.substring(F.col("bytes"), r["start"] + 1, r["windows"] + LENGTH - 1).alias("piece"))
-    pieces_of = lambda runs: holding.select("row", "id", F.explode(F.transform(runs, cut)).alias("at")).select("row", "id", "at.*")
-    pieces = spread_pieces(pieces_of(F.col("runs")), pieces_of(F.filter("runs", lambda r: r["often"])), anchor_pieces)
+    with short_lived() as keep:
+        with short_lived() as keep_runs:
+            # Rows with one id and one text have the same runs, which count once.
+            runs = keep_runs(shared_anchors(docs.select("row", "bytes"))).repartition("row").distinct()
+            piece = F.substring(F.col("bytes"), F.col("start") + 1, F.col("windows") + LENGTH - 1)
+            pieces = keep(docs.join(runs, "row").select("row", "id", "start", "anchor", piece.alias("piece")))
+        size = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+        slices = min(SLICES, size // slice_bytes + 1)
+        spread = spread_pieces(pieces.withColumn("slice", F.pmod(F.xxhash64("anchor"), F.lit(slices))), anchor_pieces)
+        found = [keep(earlier_ranges(spread.where(F.col("slice") == i).drop("slice"), keep)) for i in range(slices)]
+        return store(merged_ranges(reduce(DataFrame.unionByName, found)))
+
+
+def earlier_ranges(pieces: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``range`` of a document (``row``, ``id``) that a smaller id has too, found among all pieces of some anchors."""
     distinct = pieces.groupBy("anchor", "piece").agg(F.min("id").alias("first"), F.max("id").alias("last")).withColumn("name", F.xxhash64("piece"))
     kind = pa.list_(pa.struct([("offset", pa.int32()), ("windows", pa.int32()), ("least", pa.int64())]))
 
@@ -317,11 +330,15 @@ def repeated_ranges(docs: DataFrame, anchor_pieces: int = ANCHOR_PIECES) -> Data
             own = rows.take(pa.array([i for i, _ in told], pa.int64()))
             yield pa.RecordBatch.from_arrays([own.column("anchor"), own.column("name"), pa.array([held for _, held in told], kind)], names=["anchor", "name", "held"])
 
-    held = store(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "anchor long, name long, held array<struct<offset:int,windows:int,least:bigint>>"))
+    held = keep(distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compared, "anchor long, name long, held array<struct<offset:int,windows:int,least:bigint>>"))
     earlier = F.filter("held", lambda h: h["least"] < F.col("id"))
     span = lambda h: F.struct((F.col("start") + h["offset"]).alias("begin"), (F.col("start") + h["offset"] + h["windows"] + LENGTH - 1).alias("end"))
     named = pieces.select("row", "id", "start", "anchor", F.xxhash64("piece").alias("name"))
-    found = named.join(held, ["anchor", "name"]).select("row", "id", F.explode(F.transform(earlier, span)).alias("range"))
+    return named.join(held, ["anchor", "name"]).select("row", "id", F.explode(F.transform(earlier, span)).alias("range"))
+
+
+def merged_ranges(found: DataFrame) -> DataFrame:
+    """The ranges of each document as ``n_removed`` and ``gaps``."""
     gap = pa.list_(pa.struct([("begin", pa.int32()), ("size", pa.int32())]))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,7 +378,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     )
     copied = store(texts.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last").drop("last"))
     rows = join_counted(texts, copied, "hash", "n", "left").select("_id", "id", "bytes", F.xxhash64("id", "hash").alias("row"), F.coalesce(F.col("first") < F.col("id"), F.lit(False)).alias("copy"))
-    ranges = store(repeated_ranges(rows.where("not copy").select("row", "id", "bytes")))
+    ranges = repeated_ranges(rows.where("not copy").select("row", "id", "bytes"))
     marked = rows.join(sized(ranges), ["row", "id"], "left")
     size = F.octet_length("bytes").cast("long")
     whole, part = F.col("copy") & (size >= LENGTH), F.col("gaps").isNotNull()

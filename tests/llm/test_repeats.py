@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from farebox.llm.repeats import LENGTH, equal_strings, remove_repeats, repeated_ranges
+from farebox.llm.storage import shared_folder
 from pyspark.sql import functions as F
 
 from tests.llm.build import SCHEMA, documents
@@ -50,6 +52,27 @@ def test_agrees_with_a_search_for_every_string(spark, monkeypatch, anchor_pieces
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == dict(enumerate(plain(own)))
 
 
+def test_slices_of_anchors_give_the_same_passages(spark, monkeypatch):
+    monkeypatch.setitem(repeated_ranges.__kwdefaults__, "slice_bytes", 20_000)
+    own = texts()
+    found = remove_repeats(documents(spark, own)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == dict(enumerate(plain(own)))
+
+
+def test_no_texts_stay_in_the_shared_folder(spark):
+    """What is stored on the way goes, so that disk use doesn't add up to several times the documents."""
+    rng = random.Random(8)
+    free = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage = free(2000)
+    own = [free(4000) + passage + free(4000) for _ in range(40)]
+    tables = Path(shared_folder(spark)) / "tables"
+    before = set(tables.glob("*"))
+    found = remove_repeats(documents(spark, own))
+    left = sum(f.stat().st_size for t in set(tables.glob("*")) - before for f in t.rglob("*.parquet"))
+    assert left < sum(map(len, own)) / 5
+    assert found.agg(F.sum("n_removed")).first()[0] >= 39 * len(passage)
+
+
 def test_rows_with_one_id_or_none(spark):
     p = "this passage of more than fifty bytes stands in several rows "
     rows = [(1, p, None, None, 0), (1, p + "b", None, None, 0), (2, p, None, None, 0), (None, p + "c", None, None, 0), (None, p, None, None, 0)]
