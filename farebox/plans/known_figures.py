Monthly figures as known: parse each delivered line once

Symptom: monthly_figures_as_known spent about 100 microseconds of CPU on every delivered line, nearly all of it in the stage that parses them.
Evidence: The join on the pickup month made Spark filter by that month right above the scan, where each load rule split and parsed the line again; the generated method had 37,724 bytes of bytecode, and the JVM doesn't compile methods above 8,000.
Fix: The dates and months without changes are added as rows and summed up with the changes instead of being joined to them, so no such filter arises and one shuffle is saved.
Effect: at 1 GB of input CPU 1427 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 120 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6937 -> 518 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 296 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1168 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 97 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -36,13 +36,13 @@ def monthly_figures_as_known(lines: DataFrame, params: StudyParams = DEFAULT, le
         join_small(sums, told, ["file_name", "delivered_at"])
         .select("mnth", F.inline(F.array(change("delivered_at", 1), change("__until", -1))))
         .where("known_on is not null")
-        .groupBy("known_on", "mnth")
-        .agg(*(F.sum(c).alias(c) for c in SUMS))
     )
     dates = listed.select(F.to_date("delivered_at").alias("known_on")).distinct()
     grid = dates.select("known_on", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("mnth"))
+    # Added as rows, not joined: a join on the month would filter by it first, parsing every line again for each load rule.
+    daily = changes.unionByName(grid, allowMissingColumns=True).groupBy("known_on", "mnth").agg(*(F.sum(c).alias(c) for c in SUMS))
     upto = Window.partitionBy("mnth").orderBy("known_on")
-    known = grid.join(changes, ["known_on", "mnth"], "left").select("known_on", "mnth", *(F.sum(c).over(upto).alias(c) for c in SUMS))
+    known = daily.select("known_on", "mnth", *(F.sum(c).over(upto).alias(c) for c in SUMS))
     mean = lambda c: round_half_up(F.col(c).cast("double") / F.col("trips"), 2)
     return (
         known.where("trips > 0")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.plans import files
 from farebox.schema import LINE_SCHEMA, TRIP_COLUMNS
 from farebox.plans.ingest import ingest_files
+from farebox.plans.known_figures import monthly_figures_as_known
 from farebox.sources.delimited import read_lines, read_trip_csv
 from farebox.sources.warehouse import Warehouse
 
@@ -159,3 +160,26 @@ def test_ingest_stores_and_counts_all_unexpected_headers(spark, scratch):
     report = ingest_files(wh, lines_df(spark, rows))
     assert report.n_bad_headers == wh.table("unexpected_headers").count() == 103
     assert [r.file_name for r in report.bad_headers] == [f"bad{i:03}.csv" for i in range(100)]
+
+
+def test_figures_as_known_with_repeated_rows_and_missing_names_and_times(spark):
+    # Made-up deliveries: a repeated trip, a rejected one, a missing line, name and time, and files without any trip.
+    day = lambda d: dt.datetime(2017, 12, d, 23, 59, 59)
+    december, rejected = GOOD.replace("2017-11-07", "2017-12-01"), GOOD.replace(",18.21", ",-1")
+    rows = (
+        delivery("a.csv", day(1), [HEADER, "", GOOD, GOOD, rejected, None])
+        + delivery(None, day(2), [HEADER, "", GOOD])
+        + delivery("b.csv", None, [HEADER, "", GOOD])
+        + delivery("a.csv", day(3), [HEADER, "", GOOD.replace("18.21", "20"), december])
+        + delivery("c.csv", day(4), [HEADER])
+        + delivery("a.csv", day(5), [HEADER, "", rejected])
+    )
+    known = [(r.known_on.day, *r[1:]) for r in monthly_figures_as_known(lines_df(spark, rows)).collect()]
+    assert known == [
+        (1, 11, 2, 18.21, 14.0),
+        (2, 11, 2, 18.21, 14.0),
+        (3, 11, 1, 20.0, 14.0),
+        (3, 12, 1, 18.21, 14.0),
+        (4, 11, 1, 20.0, 14.0),
+        (4, 12, 1, 18.21, 14.0),
+    ]

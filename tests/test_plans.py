@@ -45,6 +45,12 @@ def test_no_python_in_plans(spark, name):
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
 
+def test_figures_as_known_split_each_line_once(spark):
+    df = queries.monthly_figures_as_known(spark, data_dir("sf0.001"))
+    # a filter on parsed values below the projection that parses them would split the line again for each value
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_share_window_runs_after_aggregation(spark):
     df = queries.passenger_share(spark, data_dir("sf0.001"))
     p = plan(df)
